@@ -388,7 +388,7 @@ def scan_latest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rows of each table's newest batch (greatest batch_id), repeats kept."""
     obs = observations(spark, data_dir)
     newest = obs.groupBy("table_name").agg(F.max("batch_id").alias("batch_id"))
-    return obs.join(newest, ["table_name", "batch_id"], "left_semi")
+    return obs.join(newest, ["table_name", "batch_id"], "left_semi").select(*obs.columns)
 
 
 def _store_with_raw_and_curated(spark, data_dir, tables: Sequence[str] | None = None
