@@ -365,6 +365,13 @@ def export_snapshot(spark: SparkSession, data_dir: str, force: bool = False,
     return out
 
 
+def check_truncation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed market-report pages that hit the provider's row cap and so miss rows."""
+    pages = read_table(spark, data_dir, "landed_pages").where(
+        F.col("feed").isin("usda_ams_retail", "usda_ams_wholesale"))
+    return quality.truncated_pages(pages)
+
+
 # ------------------------------------------------------------- store access
 def write_raw(spark: SparkSession, data_dir: str, store: Store | None = None,
               now: _dt.datetime | None = None) -> DataFrame:
@@ -384,6 +391,22 @@ def write_raw(spark: SparkSession, data_dir: str, store: Store | None = None,
                     F.col("year").cast("int"), F.col("month").cast("int"), "rows"))
 
 
+def scan_store(store: Store) -> DataFrame:
+    """Read every raw batch back, columns aligned by name.
+
+    Batches written with drifted layouts (a value stored as text, a missing
+    fetched_at) are conformed to the observation layout: absent columns are
+    NULL, text numbers are cast back to doubles, and year and month come
+    from the partition path.
+    """
+    df = store.scan_all()
+    if df is None:
+        return store.spark.createDataFrame(
+            [], "series_id string, table_name string, date date, value double, "
+                "fetched_at timestamp, batch_id string, year int, month int")
+    return df
+
+
 def scan_latest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rows of each table's newest batch (greatest batch_id), repeats kept."""
     obs = observations(spark, data_dir)

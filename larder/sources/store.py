@@ -39,6 +39,10 @@ OBSERVATION_SCHEMA = T.StructType([
 SERIES_LAYOUT = [f.name for f in OBSERVATION_SCHEMA.fields]
 
 
+# Rows per written file of one batch; larger batches are split over tasks.
+ROWS_PER_BATCH_FILE = 2_000_000
+
+
 def batch_id_for(table: str, fetched_at: _dt.datetime, seq: int = 0) -> str:
     """Time-ordered batch identifier ``YYYYMMDDTHH00Z-<table>-<nnn>``."""
     ts = fetched_at.astimezone(_dt.timezone.utc) if fetched_at.tzinfo else fetched_at
@@ -97,21 +101,33 @@ class Store:
                 raise ValueError(f"batches need a {needed!r} column")
         now_lit = F.lit(now or _utc_now()).cast("timestamp")
         newest = F.max("fetched_at") if "fetched_at" in df.columns else F.lit(None)
+        stamp = utc_wall_clock(F.coalesce("__newest", now_lit))
         stamps = (df.groupBy("table_name", "batch_id")
-                    .agg(newest.cast("timestamp").alias("__newest"))
-                    .select("table_name", "batch_id",
-                            F.year(utc_wall_clock(F.coalesce("__newest", now_lit))).alias("year"),
-                            F.month(utc_wall_clock(F.coalesce("__newest", now_lit))).alias("month")))
+                    .agg(newest.cast("timestamp").alias("__newest"),
+                         F.count(F.lit(1)).alias("__rows"))
+                    .select("table_name", "batch_id", F.year(stamp).alias("year"),
+                            F.month(stamp).alias("month"),
+                            F.ceil(F.col("__rows") / F.lit(ROWS_PER_BATCH_FILE))
+                             .cast("int").alias("__files")))
         out = df.join(stamps, ["table_name", "batch_id"])
         payload = [c for c in df.columns if c not in ("table_name", "batch_id")]
+        # A batch goes to as many tasks as its size needs (a hot batch is
+        # split by a row hash); many small batches spread over all tasks.  An
+        # explicit partition count keeps adaptive execution from coalescing
+        # the write into a few tasks that would each create thousands of
+        # folders.
+        salt = F.pmod(F.xxhash64(*payload), F.col("__files"))
+        out = out.withColumn("__salt", salt).repartition(
+            self._write_tasks(), "table_name", "year", "month", "batch_id", "__salt")
         out = out.select(*payload, "table_name", "year", "month", "batch_id")
-        # Rebalance lets adaptive execution split a hot batch across tasks and
-        # merge many small batches into one, keeping file sizes reasonable.
-        (out.hint("rebalance", "table_name", "year", "month", "batch_id")
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("table_name", "year", "month", "batch_id")
             .parquet(self.raw_root))
 
+    def _write_tasks(self) -> int:
+        return max(int(self.spark.conf.get("spark.sql.shuffle.partitions")),
+                   self.spark.sparkContext.defaultParallelism)
+
     def write_batch(self, df: DataFrame, table: str, batch_id: str,
                     now: _dt.datetime | None = None) -> None:
         """Append one batch of ``table``; the frame may not carry store columns."""
@@ -170,6 +186,17 @@ class Store:
             df = conform(df, schema, keep=("year", "month"))
         return df
 
+    def scan_all(self, schema: T.StructType | None = OBSERVATION_SCHEMA) -> DataFrame | None:
+        """Every raw batch of every table, aligned by name as in :meth:`scan_raw`."""
+        df = self._read(self.raw_root, self.raw_root, schema)
+        if df is None:
+            return None
+        df = (df.withColumn("year", F.col("year").cast("int"))
+                .withColumn("month", F.col("month").cast("int"))
+                .withColumn("batch_id", F.col("batch_id").cast("string"))
+                .withColumn("table_name", F.col("table_name").cast("string")))
+        return conform(df, schema, keep=("year", "month")) if schema is not None else df
+
     def batch_ids(self, table: str) -> list[str]:
         """Batch identifiers of ``table`` from the file listing (no data read)."""
         df = self._read(self.raw_root, self.raw_path(table), None)
