@@ -51,7 +51,7 @@ def to_date_lenient(c, *formats: str) -> Column:
     """
     text = F.trim(col(c).cast("string"))
     iso = F.when(text.rlike(r"^\d{4}-\d{1,2}-\d{1,2}$"), text.try_cast("date"))
-    tries = [iso] + [F.try_to_date(text, F.lit(fmt)) for fmt in formats]
+    tries = [iso] + [F.try_to_date(text, fmt) for fmt in formats]
     return F.coalesce(*tries)
 
 
@@ -62,7 +62,7 @@ def safe_make_date(year, month, day=None) -> Column:
     ok = (y.between(1, 9999) & m.between(1, 12) & d.between(1, 31))
     return F.when(ok, F.try_to_date(
         F.format_string("%04d-%02d-%02d", y.cast("int"), m.cast("int"), d.cast("int")),
-        F.lit("yyyy-MM-dd")))
+        "yyyy-MM-dd"))
 
 
 def period_code_to_date(year, period, monthly_only: bool = False) -> Column:
