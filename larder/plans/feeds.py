@@ -16,7 +16,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.operators import quality
+from larder.operators import quality, sheets
 from larder.plans.series_store import AS_OF, new_store, read_table
 from larder.sources import landed
 from larder.sources.store import Store, batch_id_for
@@ -131,3 +131,53 @@ def ams_reports_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = landed.market_report_rows(pages)
     return ingest_split(new_store(spark, "ams"), rows, "table",
                         ("usda_ams_retail", "usda_ams_wholesale"))
+
+
+# ---------------------------------------------------- sheets and CSV rows
+FEWS_FETCHED_AT = _dt.datetime(2026, 12, 31, tzinfo=_dt.timezone.utc)
+# Element of the producer-price sheet that carries meat prices per tonne.
+MEAT_ELEMENT = "Producer Price (USD/tonne)"
+
+
+def fao_food_ingest(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF.date(),
+                    backfill: bool = False) -> DataFrame:
+    """Monthly producer prices melted from the wide sheet, within the recent window."""
+    sheet = read_table(spark, data_dir, "area_price_sheets")
+    rows = sheets.producer_prices_monthly(sheet, sheets.min_year(as_of, backfill))
+    return ingest(new_store(spark, "fao-food"), "fao_food_prices", rows)
+
+
+def fao_meat_ingest(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF.date(),
+                    backfill: bool = False) -> DataFrame:
+    """Yearly meat prices per tonne melted from the wide sheet."""
+    sheet = read_table(spark, data_dir, "area_price_sheets")
+    rows = sheets.producer_prices_yearly(sheet, sheets.min_year(as_of, backfill), "Meat",
+                                         MEAT_ELEMENT)
+    return ingest(new_store(spark, "fao-meat"), "fao_meat_prices", rows)
+
+
+def cms_drugs_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wide drug spending records to one row per drug, manufacturer and year."""
+    rows = sheets.drug_spending_long(read_table(spark, data_dir, "drug_spending_wide"))
+    return ingest(new_store(spark, "cms"), "cms_drug_pricing", rows)
+
+
+def fews_prices_ingest(spark: SparkSession, data_dir: str,
+                       fetched_at: _dt.datetime = FEWS_FETCHED_AT) -> DataFrame:
+    """Market-price CSV rows to fews_net_food_prices, first copy of each key."""
+    rows = sheets.market_prices(read_table(spark, data_dir, "market_price_rows"), fetched_at,
+                                "fews_net")
+    return ingest(new_store(spark, "fews"), "fews_net_food_prices", rows)
+
+
+# ------------------------------------------------------------ product pages
+def kroger_products_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grocery search pages to one priced row per fetch, UPC and store."""
+    rows = sheets.store_products(read_table(spark, data_dir, "store_product_pages"))
+    return ingest(new_store(spark, "kroger"), "kroger_products", rows)
+
+
+def kroger_catalog_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grocery search pages to the latest catalog row per UPC and store."""
+    rows = sheets.store_catalog(read_table(spark, data_dir, "store_product_pages"))
+    return ingest(new_store(spark, "kroger-catalog"), "kroger_catalog", rows)
