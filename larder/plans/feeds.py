@@ -134,6 +134,71 @@ def ams_reports_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------- sheets and CSV rows
+_NUMBER_SQL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
+def _number_sql(expr: str) -> str:
+    return (f"CASE WHEN regexp_matches({expr}, '{_NUMBER_SQL}') "
+            f"THEN TRY_CAST(trim({expr}) AS DOUBLE) END")
+
+
+# Reference SQL of the market-price ingest: first copy of each key by file and line.
+MARKET_PRICES_SQL = f"""
+SELECT country, country_code, market, product, cpcv2, period_date, price_type, unit,
+       currency, value, 'fews_net' AS source, TIMESTAMP '2026-12-31 00:00:00' AS fetched_at
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY country, market, cpcv2, price_type, period_date
+                               ORDER BY source_file, line_no) AS rn
+  FROM (
+    SELECT country, country_code, market, product, cpcv2,
+           CASE WHEN regexp_matches(trim(period_date), '^\d{{4}}-\d{{1,2}}-\d{{1,2}}$')
+                THEN TRY_CAST(trim(period_date) AS DATE) END AS period_date,
+           price_type, unit, currency,
+           {_number_sql("replace(value, ',', '')")} AS value, source_file, line_no
+    FROM market_price_rows) typed
+  WHERE period_date IS NOT NULL AND market IS NOT NULL AND product IS NOT NULL) ranked
+WHERE rn = 1
+"""
+
+# Reference SQL of the yearly meat prices (window from 2024, the default as-of year minus 3).
+MEAT_PRICES_SQL = """
+SELECT Area AS area, Item AS item, Unit AS unit, make_date(y, 1, 1) AS date, v AS value
+FROM (
+  SELECT Area, Item, Unit, y, v FROM area_price_sheets, (VALUES (2024), (2025)) AS yrs(y),
+  LATERAL (SELECT CASE y WHEN 2024 THEN Y2024 WHEN 2025 THEN Y2025 END AS v) cell
+  WHERE Item LIKE '%Meat%' AND Element = 'Producer Price (USD/tonne)') melted
+WHERE v IS NOT NULL
+"""
+
+# Reference SQL of the monthly producer prices (window from 2024).
+MONTHLY_PRODUCER_PRICES_SQL = """
+SELECT Area AS area, Item AS item, Element AS element, Unit AS unit,
+       make_date(y, m, 1) AS date, v AS value
+FROM (
+  SELECT Area, Item, Element, Unit, y,
+         CASE Months WHEN 'January' THEN 1 WHEN 'February' THEN 2 WHEN 'March' THEN 3
+           WHEN 'April' THEN 4 WHEN 'May' THEN 5 WHEN 'June' THEN 6 WHEN 'July' THEN 7
+           WHEN 'August' THEN 8 WHEN 'September' THEN 9 WHEN 'October' THEN 10
+           WHEN 'November' THEN 11 WHEN 'December' THEN 12 END AS m,
+         CASE y WHEN 2024 THEN Y2024 WHEN 2025 THEN Y2025 END AS v
+  FROM area_price_sheets, (VALUES (2024), (2025)) AS yrs(y)) melted
+WHERE v IS NOT NULL AND m IS NOT NULL
+"""
+
+# Reference SQL of the long drug spending rows, one branch per spending year.
+DRUG_SPENDING_SQL = " UNION ALL ".join(
+    f"""SELECT * FROM (
+  SELECT Brnd_Name AS brand_name, Gnrc_Name AS generic_name, Mftr_Name AS manufacturer,
+         COALESCE(NULLIF(Brnd_Name, ''), Gnrc_Name) AS drug_name, {y} AS spending_year,
+         {_number_sql(f"Tot_Spndng_{y}")} AS total_spending,
+         {_number_sql(f"Avg_Spnd_Per_Dsg_Unt_Wghtd_{y}")} AS avg_spend_per_dosage_unit,
+         {_number_sql(f"Avg_Spnd_Per_Clm_{y}")} AS avg_spend_per_claim,
+         {_number_sql(f"Tot_Clms_{y}")} AS total_claims,
+         {_number_sql(f"Tot_Benes_{y}")} AS total_beneficiaries
+  FROM drug_spending_wide) y{y}
+WHERE total_spending IS NOT NULL OR avg_spend_per_dosage_unit IS NOT NULL"""
+    for y in range(2019, 2024))
+
 FEWS_FETCHED_AT = _dt.datetime(2026, 12, 31, tzinfo=_dt.timezone.utc)
 # Element of the producer-price sheet that carries meat prices per tonne.
 MEAT_ELEMENT = "Producer Price (USD/tonne)"

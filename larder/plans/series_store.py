@@ -49,6 +49,39 @@ def _curated_layout(df: DataFrame) -> DataFrame:
     return df.select(*SERIES_LAYOUT)
 
 
+# Reference SQL (standard SQL over the input tables) of the newest version per key.
+NEWEST_VERSION_SQL = """
+SELECT series_id, table_name, date, value, fetched_at, batch_id, year, month
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY table_name, series_id, date
+    ORDER BY fetched_at DESC NULLS FIRST, batch_id DESC NULLS LAST,
+             CASE WHEN value IS NULL THEN 2 WHEN isnan(value) THEN 1 ELSE 0 END DESC,
+             value DESC) AS rn
+  FROM observations) ranked
+WHERE rn = 1
+"""
+
+# Reference SQL of the curated snapshot rows that compaction writes.
+CURATED_ROWS_SQL = f"""
+SELECT table_name, series_id, date, value, fetched_at, batch_id
+FROM ({NEWEST_VERSION_SQL}) newest
+"""
+
+# Reference SQL of capped report pages.
+CAPPED_PAGES_SQL = """
+SELECT page_id, feed, request, returned, total, total - returned AS missing
+FROM (
+  SELECT page_id, feed, request,
+         TRY_CAST(TRY(json_extract(body, '$.stats.returnedRows')) AS BIGINT) AS returned,
+         TRY_CAST(TRY(json_extract(body, '$.stats.userAllowedRows')) AS BIGINT) AS allowed,
+         TRY_CAST(TRY(json_extract(body, '$.stats.totalRows')) AS BIGINT) AS total
+  FROM landed_pages
+  WHERE feed IN ('usda_ams_retail', 'usda_ams_wholesale')) stats
+WHERE returned = allowed AND total > returned
+"""
+
+
 def new_store(spark: SparkSession, purpose: str = "store") -> Store:
     return Store(spark, scratch_path(spark, purpose))
 
