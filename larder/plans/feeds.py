@@ -65,7 +65,10 @@ def ingest(store: Store, table: str, rows: DataFrame, as_of: _dt.datetime = AS_O
         LAST_CHECKS[table] = (summary["passed"], summary["errors"], summary["warnings"])
         log.info("ingest %s batch %s: passed=%s errors=%s warnings=%s", table, batch_id,
                  summary["passed"], summary["errors"], summary["warnings"])
-    return store.scan_batch(table, batch_id).select(*columns)
+    written = store.scan_batch(table, batch_id)
+    if written is None:  # an empty batch writes no files
+        return rows.where(F.lit(False))
+    return written.select(*columns)
 
 
 def ingest_split(store: Store, rows: DataFrame, table_col: str,
@@ -78,6 +81,11 @@ def ingest_split(store: Store, rows: DataFrame, table_col: str,
     return out
 
 
+def land_table(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
+    """Ingest already-normalised rows of ``table`` into a fresh store."""
+    return ingest(new_store(spark, table.replace("_", "-")), table, rows)
+
+
 # ------------------------------------------------------------- landed pages
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "landed_pages")
