@@ -28,20 +28,24 @@ def to_number(c, strip_commas: bool = False) -> Column:
     """Text to double; NULL for empty text, '.', '-', '(D)', 'n/a' and other junk.
 
     Only plain decimal notation (optional sign, fraction and exponent) is
-    accepted, so suffixes such as '1d' that Spark's cast would take are junk.
-    NaN and infinities are NULL.
+    accepted, so suffixes such as '1d' that Spark's cast would take are junk,
+    and so are 'NaN' and 'Infinity'; an overflowing exponent is NULL too.
+    The text is parsed once, so the expression stays small when nested.
     """
     text = col(c).cast("string")
     if strip_commas:
         text = F.regexp_replace(text, ",", "")
     num = F.when(text.rlike(_NUMBER_RE), F.trim(text).try_cast("double"))
-    return F.when(~F.isnan(num) & (F.abs(num) != F.lit(float("inf"))), num)
+    return F.when(F.abs(num) != F.lit(float("inf")), num)
+
+
+_INT_RE = r"^\s*[+-]?\d{1,9}(\.0*)?\s*$"
 
 
 def to_int(c) -> Column:
     """Integer-valued text such as '2024' or '2024.0' to int; NULL otherwise."""
-    num = to_number(c)
-    return F.when((num == F.floor(num)) & (F.abs(num) < 2_147_483_647), num.cast("int"))
+    text = col(c).cast("string")
+    return F.when(text.rlike(_INT_RE), F.trim(text).try_cast("double").cast("int"))
 
 
 def to_date_lenient(c, *formats: str) -> Column:
@@ -56,13 +60,12 @@ def to_date_lenient(c, *formats: str) -> Column:
 
 
 def safe_make_date(year, month, day=None) -> Column:
-    """make_date that yields NULL for impossible parts instead of raising."""
-    y, m = col(year), col(month)
+    """make_date that yields NULL for impossible or missing parts instead of raising."""
     d = col(day) if day is not None else F.lit(1)
-    ok = (y.between(1, 9999) & m.between(1, 12) & d.between(1, 31))
-    return F.when(ok, F.try_to_date(
-        F.format_string("%04d-%02d-%02d", y.cast("int"), m.cast("int"), d.cast("int")),
-        "yyyy-MM-dd"))
+    zero = F.lit(0)
+    y = col(year).cast("int")
+    ts = F.try_make_timestamp_ntz(y, col(month).cast("int"), d.cast("int"), zero, zero, zero)
+    return F.when(y.between(1, 9999), ts.cast("date"))
 
 
 def period_code_to_date(year, period, monthly_only: bool = False) -> Column:

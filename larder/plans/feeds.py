@@ -31,12 +31,12 @@ def land_batch(store: Store, table: str, rows: DataFrame,
                now: _dt.datetime | None = None) -> str:
     """Append ``rows`` to ``table``'s raw layer as one batch; returns its batch_id.
 
-    The batch is named after its newest fetch (the write time when it has
-    none), so batch ids sort by time within a table.
+    The batch is named after the ingest time, so batch ids sort by time
+    within a table without an extra pass over the rows; the write itself
+    puts the batch under the year and month of its newest fetch.
     """
-    newest = rows.agg(F.max("fetched_at")).first()[0] if "fetched_at" in rows.columns else None
-    when = newest or now or _dt.datetime.now(_dt.timezone.utc)
-    batch_id = batch_id_for(table, when)
+    when = now or _dt.datetime.now(_dt.timezone.utc)
+    batch_id = batch_id_for(table, when, seq=when.minute)
     store.write_batch(rows, table, batch_id, now=now)
     return batch_id
 
