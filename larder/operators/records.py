@@ -207,3 +207,28 @@ def electronics_prices(products: DataFrame, fetched_at: _dt.datetime = FETCHED_A
         _ts(fetched_at).alias("fetched_at"))
     out = out.where(F.col("product_name").isNotNull() & F.col("price").isNotNull())
     return dedup.keep_top(out, ["sku"], [dedup.desc("fetched_at", nulls_first=False)])
+
+
+def trade_rows(records: DataFrame, source: str) -> DataFrame:
+    """Trade file rows with normalised headers, a month date and a source; exact repeats drop.
+
+    Every input column is kept (renamed lower-case, spaces to '_' and '/'
+    to '_per_'); the date is the first of the row's year and month.
+    """
+    from larder.operators.transforms import normalize_headers
+    rows = normalize_headers(records, style="trade")
+    rows = rows.withColumn("date", safe_make_date(to_int(F.col("year")),
+                                                  to_int(F.col("month"))))
+    return rows.withColumn("source", F.lit(source)).dropDuplicates()
+
+
+def padded_flatfile_rows(lines: DataFrame) -> DataFrame:
+    """Tab-separated, space-padded series lines to (series_id, year, period, value_text).
+
+    The header line and blank lines drop; every field is trimmed.
+    """
+    parts = F.split(F.col("value"), "\t")
+    rows = lines.select(*[F.trim(F.get(parts, i)).alias(n) for i, n in
+                          enumerate(("series_id", "year", "period", "value_text"))])
+    return rows.where(F.col("series_id").isNotNull() & (F.col("series_id") != "")
+                      & (F.col("series_id") != "series_id"))

@@ -18,6 +18,7 @@ from larder.functions.parsing import month_name_to_number, safe_make_date, to_nu
 from larder.functions.products import product_columns
 from larder.functions.util import blank_to_null
 from larder.operators import dedup
+from larder.operators.joins import broadcast_if_small
 
 _YEAR_COLUMN = re.compile(r"^Y(\d+)$")
 
@@ -69,6 +70,58 @@ def producer_prices_yearly(sheet: DataFrame, first_year: int, item_contains: str
                        safe_make_date(F.col("year"), F.lit(1)).alias("date"), "value")
 
 
+def melt_labelled_columns(df: DataFrame, keep: Sequence[str],
+                          labels: dict[str, _dt.date]) -> DataFrame:
+    """Melt the columns named in ``labels`` into (date, value) rows with non-null cells.
+
+    The label-to-date parsing happens once on the driver over column names
+    (for instance 'Jan-1997'), so the melt itself is one projection.
+    """
+    cells = F.array(*[F.struct(F.lit(d).alias("date"),
+                               F.col(f"`{c}`").cast("string").alias("text"))
+                      for c, d in labels.items()])
+    out = df.select(*keep, F.inline(cells))
+    return (out.withColumn("value", to_number(F.col("text"), strip_commas=True))
+               .where(F.col("value").isNotNull()).drop("text"))
+
+
+def month_label_columns(columns: Sequence[str], fmt: str = "%b-%Y") -> dict[str, _dt.date]:
+    """Columns whose name is a month label in ``fmt``, with the first day of that month."""
+    out = {}
+    for c in columns:
+        try:
+            out[c] = _dt.datetime.strptime(c.strip(), fmt).date().replace(day=1)
+        except ValueError:
+            continue
+    return out
+
+
+def melt_month_sheet(sheet: DataFrame, period_col: str, unit_label: str) -> DataFrame:
+    """A monthly sheet with one column per commodity to (commodity, unit, date, value).
+
+    Rows whose period is a 'YYYYMmm' label carry values; the row whose
+    period equals ``unit_label`` carries each commodity's unit.  Both halves
+    melt with one projection and meet again in a join on the commodity
+    (the unit side holds one row per commodity).
+    """
+    commodities = [c for c in sheet.columns if c != period_col]
+    cells = F.array(*[F.struct(F.lit(c).alias("commodity"),
+                               F.col(f"`{c}`").cast("string").alias("text"))
+                      for c in commodities])
+    long = sheet.select(F.trim(F.col(period_col)).alias("period"), F.inline(cells))
+    units = (long.where(F.col("period") == unit_label)
+                 .groupBy("commodity").agg(F.first("text", ignorenulls=True).alias("unit")))
+    p = F.col("period")
+    month = F.regexp_extract(p, r"^(\d{4})M(\d{2})$", 2)
+    year = F.regexp_extract(p, r"^(\d{4})M(\d{2})$", 1)
+    values = (long.where(p.rlike(r"^\d{4}M\d{2}$"))
+                  .select("commodity", safe_make_date(year.cast("int"), month.cast("int"))
+                          .alias("date"), to_number(F.col("text"), strip_commas=True)
+                          .alias("value"))
+                  .where(F.col("value").isNotNull()))
+    return values.join(broadcast_if_small(units), "commodity", "left")
+
+
 # Spending measures of the wide drug sheet: output name and column prefix.
 DRUG_MEASURES = (
     ("total_spending", "Tot_Spndng_"),

@@ -16,7 +16,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.operators import quality, sheets
+from larder.functions.parsing import period_code_to_date, to_number
+from larder.functions.text import series_key, slugify
+from larder.catalog import STORE_COLUMNS
+from larder.operators import quality, records, sheets
+from larder.operators.joins import broadcast_if_small
+from larder.operators.transforms import incremental_window, prefer_source
+from larder.sources.cubes import flatten_cubes
 from larder.plans.series_store import AS_OF, new_store, read_table
 from larder.sources import landed
 from larder.sources.store import Store, batch_id_for
@@ -56,9 +62,15 @@ def validate_batch(store: Store, table: str, batch_id: str,
 
 def ingest(store: Store, table: str, rows: DataFrame, as_of: _dt.datetime = AS_OF
            ) -> DataFrame:
-    """Land ``rows`` as a batch of ``table``, validate it, return the stored rows."""
+    """Land ``rows`` as a batch of ``table``, validate it, return the stored rows.
+
+    Payload columns that share a name with the store's partition columns
+    (a trade file's ``year`` and ``month``) are stored under a ``payload_``
+    prefix and renamed back on the way out.
+    """
     columns = rows.columns
-    batch_id = land_batch(store, table, rows)
+    renamed = {c: f"payload_{c}" for c in STORE_COLUMNS if c in columns}
+    batch_id = land_batch(store, table, rows.withColumnsRenamed(renamed))
     checks = validate_batch(store, table, batch_id, as_of)
     summary = quality.summarize(checks).first()
     if summary is not None:
@@ -68,7 +80,8 @@ def ingest(store: Store, table: str, rows: DataFrame, as_of: _dt.datetime = AS_O
     written = store.scan_batch(table, batch_id)
     if written is None:  # an empty batch writes no files
         return rows.where(F.lit(False))
-    return written.select(*columns)
+    written = written.drop(*[c for c in STORE_COLUMNS if c in renamed])
+    return written.withColumnsRenamed({v: k for k, v in renamed.items()}).select(*columns)
 
 
 def ingest_split(store: Store, rows: DataFrame, table_col: str,
@@ -151,7 +164,7 @@ def _number_sql(expr: str) -> str:
 
 
 # Reference SQL of the market-price ingest: first copy of each key by file and line.
-MARKET_PRICES_SQL = f"""
+MARKET_PRICES_SQL = rf"""
 SELECT country, country_code, market, product, cpcv2, period_date, price_type, unit,
        currency, value, 'fews_net' AS source, TIMESTAMP '2026-12-31 00:00:00' AS fetched_at
 FROM (
@@ -254,3 +267,65 @@ def kroger_catalog_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grocery search pages to the latest catalog row per UPC and store."""
     rows = sheets.store_catalog(read_table(spark, data_dir, "store_product_pages"))
     return ingest(new_store(spark, "kroger-catalog"), "kroger_catalog", rows)
+
+
+# ------------------------------------------------- cubes, sheets and files
+def hicp_rows(cube_pages: DataFrame, as_of: _dt.date = AS_OF.date(),
+              backfill: bool = False) -> DataFrame:
+    """Consumer price cubes to eurostat_hicp rows by geo, coicop and unit, in the window."""
+    cells = flatten_cubes(cube_pages, ["geo", "coicop", "unit", "time"], keep=())
+    t = F.trim(F.col("time"))
+    date = F.when(t.rlike(r"^\d{4}-\d{2}$"),
+                  F.try_to_date(F.concat(t, F.lit("-01")), "yyyy-MM-dd"))
+    rows = cells.select("geo", "coicop", "unit", date.alias("date"), "value",
+                        series_key("geo", "coicop", "unit").alias("series_id"))
+    return incremental_window(rows, as_of, backfill, table="eurostat_hicp")
+
+
+def eurostat_hicp_ingest(spark: SparkSession, cube_pages: DataFrame,
+                         as_of: _dt.date = AS_OF.date(), backfill: bool = False) -> DataFrame:
+    """Flatten landed price cubes and land them as an eurostat_hicp batch."""
+    return land_table(spark, "eurostat_hicp", hicp_rows(cube_pages, as_of, backfill))
+
+
+def pinksheet_rows(sheet: DataFrame, period_col: str = "period", unit_label: str = "unit",
+                   as_of: _dt.date = AS_OF.date(), backfill: bool = False) -> DataFrame:
+    """Monthly commodity price sheet to worldbank_pinksheet rows within the window."""
+    long = sheets.melt_month_sheet(sheet, period_col, unit_label)
+    sid = series_key(F.upper(slugify(F.col("commodity"))), F.col("unit"))
+    rows = long.select("commodity", "unit", "date", "value", sid.alias("series_id"))
+    return incremental_window(rows, as_of, backfill, table="worldbank_pinksheet")
+
+
+def wide_price_rows(sheet: DataFrame, name_cols: tuple[str, ...] = ("commodity", "form"),
+                    source: str = "ers_veg", fmt: str = "%b-%Y") -> DataFrame:
+    """Legacy wide price sheet (one column per month label) to slugged series rows."""
+    labels = sheets.month_label_columns(sheet.columns, fmt)
+    keep = [c for c in name_cols if c in sheet.columns]
+    long = sheets.melt_labelled_columns(sheet, keep, labels)
+    sid = F.concat_ws("_", *[slugify(F.col(c)) for c in keep])
+    return long.select(sid.alias("series_id"), *keep, "date", "value",
+                       F.lit(source).alias("source"))
+
+
+def bls_flatfile_rows(lines: DataFrame, catalog: DataFrame,
+                      fetched_at: _dt.datetime | None = None,
+                      table: str = "bls_avg_prices") -> DataFrame:
+    """Padded average-price topic file lines to bls_avg_prices rows (monthly periods)."""
+    r = records.padded_flatfile_rows(lines)
+    cat = catalog.where(F.col("table_name") == table).select(
+        "series_id", F.col("name").alias("item"), "unit")
+    r = r.join(broadcast_if_small(cat), "series_id")
+    p = F.col("period")
+    date = F.when(p.rlike(r"^M\d{2}$"), period_code_to_date(F.col("year"), p, True))
+    when = fetched_at or _dt.datetime.now(_dt.timezone.utc)
+    out = r.select("series_id", "item", "unit", date.alias("date"),
+                   to_number(F.col("value_text")).alias("price"),
+                   F.lit(when).cast("timestamp").alias("fetched_at"))
+    return out.where(F.col("date").isNotNull() & F.col("price").isNotNull())
+
+
+def bls_avg_preferred(file_rows: DataFrame, api_rows: DataFrame) -> DataFrame:
+    """Flat-file rows when the files yield any, else the API rows (same layout)."""
+    api = api_rows.select("series_id", "item", "unit", "date", "price", "fetched_at")
+    return prefer_source(file_rows, api)
