@@ -24,7 +24,7 @@ from larder.operators.joins import broadcast_if_small
 from larder.operators.transforms import incremental_window, prefer_source
 from larder.sources.cubes import flatten_cubes
 from larder.plans.series_store import AS_OF, new_store, read_table
-from larder.sources import landed
+from larder.sources import fs, landed
 from larder.sources.store import Store, batch_id_for
 
 log = logging.getLogger(__name__)
@@ -38,12 +38,17 @@ def land_batch(store: Store, table: str, rows: DataFrame,
     """Append ``rows`` to ``table``'s raw layer as one batch; returns its batch_id.
 
     The batch is named after the ingest time, so batch ids sort by time
-    within a table without an extra pass over the rows; the write itself
-    puts the batch under the year and month of its newest fetch.
+    within a table.  The rows are first written once to a staging folder
+    of the store: placing the batch needs its newest fetch before the
+    write, and reading staged files for that is far cheaper than parsing the
+    payload twice.  The staging folder is removed afterwards.
     """
     when = now or _dt.datetime.now(_dt.timezone.utc)
     batch_id = batch_id_for(table, when, seq=when.minute)
-    store.write_batch(rows, table, batch_id, now=now)
+    staging = f"{store.root}/_staging/{table}/{batch_id}"
+    rows.write.mode("overwrite").parquet(staging)
+    store.write_batch(store.spark.read.parquet(staging), table, batch_id, now=now)
+    fs.remove_own(store.spark, staging)
     return batch_id
 
 
@@ -146,9 +151,10 @@ def ams_reports_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = _pages(spark, data_dir)
     capped = quality.truncated_pages(
         pages.where(F.col("feed").isin("usda_ams_retail", "usda_ams_wholesale")))
-    for r in capped.limit(100).collect():
-        log.warning("page %s of %s hit the row cap: %s of %s rows", r.page_id, r.request,
-                    r.returned, r.total)
+    sample = capped.limit(20).collect()
+    if sample:
+        log.warning("report pages hit the row cap (first %d shown): %s", len(sample),
+                    ", ".join(f"{r.page_id} ({r.returned} of {r.total})" for r in sample))
     rows = landed.market_report_rows(pages)
     return ingest_split(new_store(spark, "ams"), rows, "table",
                         ("usda_ams_retail", "usda_ams_wholesale"))

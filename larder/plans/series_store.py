@@ -27,8 +27,25 @@ SERIES_KEY = ("table_name", "series_id", "date")
 AS_OF = _dt.datetime(2027, 1, 1, tzinfo=_dt.timezone.utc)
 
 
+# Inputs above this size are spread over all cores when they scan as too few partitions.
+SPREAD_MIN_BYTES = 2 << 20
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """One input table, spread over the session's cores when it scans too narrowly.
+
+    A large table stored as a few big files (or one row group) scans as a
+    handful of tasks, and every narrow step after the scan (parsing,
+    melting, partial aggregation) inherits that.  When such an input is
+    worth it, one round-robin repartition spreads it; inputs that already
+    scan as many partitions, as on a cluster, are left alone.
+    """
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    df = spark.read.parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores and fs.size_bytes(spark, path) >= SPREAD_MIN_BYTES:
+        df = df.repartition(cores)
+    return df
 
 
 def observations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Thin access to the Hadoop file system of the session, for listing metadata only."""
+"""Thin access to the Hadoop file system of the session: listing, and removing own folders."""
 
 from __future__ import annotations
 
@@ -35,3 +35,15 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
         if name.endswith(".parquet") and not name.startswith((".", "_")):
             return True
     return False
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder this job created itself (never a path from the caller or the data)."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
+def size_bytes(spark: SparkSession, path: str) -> int:
+    """Total bytes under ``path`` (0 when it does not exist)."""
+    fs, p = _fs(spark, path)
+    return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0

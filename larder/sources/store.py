@@ -40,7 +40,7 @@ SERIES_LAYOUT = [f.name for f in OBSERVATION_SCHEMA.fields]
 
 
 # Rows per written file of one batch; larger batches are split over tasks.
-ROWS_PER_BATCH_FILE = 500_000
+ROWS_PER_BATCH_FILE = 200_000
 
 
 def batch_id_for(table: str, fetched_at: _dt.datetime, seq: int = 0) -> str:
