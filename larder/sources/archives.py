@@ -1,0 +1,49 @@
+"""Zipped CSV tables read as rows.
+
+Spark has no zip codec for CSV, so the archives are read with the
+``binaryFile`` source (one row per archive, spread over tasks) and each task
+unzips its archives and parses the CSV members in chunks with pandas,
+handing Arrow batches back to Spark.  Every field stays text; typing and
+filtering happen afterwards in Spark.
+"""
+
+from __future__ import annotations
+
+from typing import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def zipped_csv_rows(spark: SparkSession, folder: str, columns: Sequence[str],
+                    chunk_rows: int = 50_000) -> DataFrame:
+    """Rows of every CSV member of every ``*.zip`` under ``folder``.
+
+    ``columns`` are the CSV headers to keep (absent ones are NULL);
+    ``source_file`` names the archive and member of each row.
+    """
+    cols = list(columns)
+    schema = ", ".join(f"`{c}` string" for c in cols) + ", source_file string"
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.zip")
+             .load(folder).select("path", "content"))
+
+    def unzip(batches):
+        import io
+        import zipfile
+
+        import pandas as pd
+        for b in batches:
+            for path, content in zip(b["path"], b["content"]):
+                with zipfile.ZipFile(io.BytesIO(content)) as z:
+                    for member in z.namelist():
+                        if not member.lower().endswith(".csv"):
+                            continue
+                        with z.open(member) as fh:
+                            reader = pd.read_csv(fh, dtype=str, keep_default_na=False,
+                                                 na_values=[""], chunksize=chunk_rows)
+                            for chunk in reader:
+                                out = pd.DataFrame({c: (chunk[c] if c in chunk.columns
+                                                        else None) for c in cols})
+                                out["source_file"] = f"{path}!{member}"
+                                yield out
+
+    return files.mapInPandas(unzip, schema)
