@@ -34,17 +34,22 @@ LAST_CHECKS: dict[str, tuple[bool, int, int]] = {}
 
 
 def land_batch(store: Store, table: str, rows: DataFrame,
-               now: _dt.datetime | None = None) -> str:
+               now: _dt.datetime | None = None, stage: bool = False) -> str:
     """Append ``rows`` to ``table``'s raw layer as one batch; returns its batch_id.
 
     The batch is named after the ingest time, so batch ids sort by time
-    within a table.  The rows are first written once to a staging folder
-    of the store: placing the batch needs its newest fetch before the
-    write, and reading staged files for that is far cheaper than parsing the
-    payload twice.  The staging folder is removed afterwards.
+    within a table.  Placing the batch needs its newest fetch, so the write
+    evaluates ``rows`` twice (a partial aggregate, then the rows).  With
+    ``stage`` the rows are first written once to a staging folder of the
+    store and the batch is written from those files, which pays off when
+    the payload is much costlier to parse than to write; the staging folder
+    is removed afterwards.
     """
     when = now or _dt.datetime.now(_dt.timezone.utc)
     batch_id = batch_id_for(table, when, seq=when.minute)
+    if not stage:
+        store.write_batch(rows, table, batch_id, now=now)
+        return batch_id
     staging = f"{store.root}/_staging/{table}/{batch_id}"
     rows.write.mode("overwrite").parquet(staging)
     store.write_batch(store.spark.read.parquet(staging), table, batch_id, now=now)
