@@ -147,6 +147,54 @@ def eia_electricity_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest(new_store(spark, "electricity"), "eia_electricity_price", rows)
 
 
+# Reference SQL of the electricity ingest (DuckDB JSON functions over landed pages).
+ELECTRICITY_ROWS_SQL = r"""
+SELECT page_id, date, stateid, sectorid, stateid || '-' || sectorid AS series_id,
+       cents_per_kwh, units, fetched_at
+FROM (
+  SELECT page_id, fetched_at,
+         CASE WHEN regexp_matches(json_extract_string(r, '$.period'), '^\d{4}-\d{2}$')
+              THEN TRY_CAST(json_extract_string(r, '$.period') || '-01' AS DATE) END AS date,
+         json_extract_string(r, '$.stateid') AS stateid,
+         json_extract_string(r, '$.sectorid') AS sectorid,
+         CASE WHEN regexp_matches(json_extract_string(r, '$.price'),
+                                  '^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$')
+              THEN TRY_CAST(trim(json_extract_string(r, '$.price')) AS DOUBLE) END
+           AS cents_per_kwh,
+         json_extract_string(r, '$."price-units"') AS units
+  FROM (SELECT page_id, fetched_at,
+               unnest(TRY(CAST(json_extract(body, '$.response.data') AS JSON[]))) AS r
+        FROM landed_pages
+        WHERE feed = 'eia_electricity_price' AND http_status = 200) recs) typed
+WHERE cents_per_kwh IS NOT NULL
+"""
+
+# Reference SQL of the reserve-bank ingest: first observation per page and date.
+RESERVE_BANK_ROWS_SQL = r"""
+SELECT page_id, series_id, name, date, value, fetched_at
+FROM (
+  SELECT o.page_id, o.series_id, c.name, o.date, o.value, o.fetched_at,
+         row_number() OVER (PARTITION BY o.page_id, o.date ORDER BY o.pos) AS rn
+  FROM (
+    SELECT page_id, series_id, fetched_at, pos,
+           CASE WHEN regexp_matches(trim(json_extract_string(ob, '$.date')),
+                                    '^\d{4}-\d{1,2}-\d{1,2}$')
+                THEN TRY_CAST(trim(json_extract_string(ob, '$.date')) AS DATE) END AS date,
+           CASE WHEN regexp_matches(json_extract_string(ob, '$.value'),
+                                    '^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$')
+                THEN TRY_CAST(trim(json_extract_string(ob, '$.value')) AS DOUBLE) END AS value
+    FROM (SELECT page_id, request AS series_id, fetched_at,
+                 unnest(arr) AS ob, generate_subscripts(arr, 1) AS pos
+          FROM (SELECT page_id, request, fetched_at,
+                       TRY(CAST(json_extract(body, '$.observations') AS JSON[])) AS arr
+                FROM landed_pages
+                WHERE feed = 'fred_consumer_prices' AND http_status = 200) pages) obs) o
+  LEFT JOIN series_catalog c ON c.series_id = o.series_id
+  WHERE o.date IS NOT NULL AND o.value IS NOT NULL) ranked
+WHERE rn = 1
+"""
+
+
 def ams_reports_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market-news report pages to usda_ams_retail and usda_ams_wholesale rows.
 

@@ -18,6 +18,8 @@ CASES = [
     (feeds.fao_meat_ingest, feeds.MEAT_PRICES_SQL),
     (feeds.fao_food_ingest, feeds.MONTHLY_PRODUCER_PRICES_SQL),
     (feeds.cms_drugs_ingest, feeds.DRUG_SPENDING_SQL),
+    (feeds.eia_electricity_ingest, feeds.ELECTRICITY_ROWS_SQL),
+    (feeds.fred_series_ingest, feeds.RESERVE_BANK_ROWS_SQL),
 ]
 
 
