@@ -195,6 +195,80 @@ WHERE rn = 1
 """
 
 
+# Reference SQL of the retail fuel ingest (product labels from the fixed code map).
+GAS_RETAIL_ROWS_SQL = r"""
+SELECT page_id,
+       CASE WHEN regexp_matches(trim(period), '^\d{4}-\d{1,2}-\d{1,2}$')
+            THEN TRY_CAST(trim(period) AS DATE) END AS date,
+       duoarea, product,
+       CASE product WHEN 'EPMR' THEN 'Regular Gasoline' WHEN 'EPMM' THEN 'Midgrade Gasoline'
+                    WHEN 'EPMP' THEN 'Premium Gasoline'
+                    WHEN 'EPD2D' THEN 'No. 2 Diesel (On-Highway)' END AS product_name,
+       price_usd_gallon, 'retail' AS price_type, 'weekly' AS frequency, units, fetched_at
+FROM (
+  SELECT page_id, fetched_at, json_extract_string(r, '$.period') AS period,
+         json_extract_string(r, '$.duoarea') AS duoarea,
+         json_extract_string(r, '$.product') AS product,
+         CASE WHEN regexp_matches(json_extract_string(r, '$.value'),
+                                  '^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$')
+              THEN TRY_CAST(trim(json_extract_string(r, '$.value')) AS DOUBLE) END
+           AS price_usd_gallon,
+         json_extract_string(r, '$.units') AS units
+  FROM (SELECT page_id, fetched_at,
+               unnest(TRY(CAST(json_extract(body, '$.response.data') AS JSON[]))) AS r
+        FROM landed_pages WHERE feed = 'eia_gas_retail' AND http_status = 200) recs) typed
+WHERE price_usd_gallon IS NOT NULL
+"""
+
+# Reference SQL of the consumer-index ingest: catalog series, period codes, first in page.
+CPI_SERIES_ROWS_SQL = r"""
+SELECT page_id, series_id, name, unit, date, period, value, fetched_at
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY page_id, series_id, date
+                               ORDER BY spos, dpos) AS rn
+  FROM (
+    SELECT e.page_id, e.series_id, c.name, c.unit, e.period, e.fetched_at, e.spos, e.dpos,
+           CASE WHEN y BETWEEN 1 AND 9999 AND m IS NOT NULL THEN make_date(y, m, 1) END
+             AS date,
+           CASE WHEN regexp_matches(vtext, '^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$')
+                THEN TRY_CAST(trim(vtext) AS DOUBLE) END AS value
+    FROM (
+      SELECT *,
+             CASE WHEN regexp_matches(year, '^\s*[+-]?\d{1,9}(\.0*)?\s*$')
+                  THEN CAST(CAST(trim(year) AS DOUBLE) AS INTEGER) END AS y,
+             CASE WHEN NOT regexp_matches(period, '^(M\d{2}|Q\d{1,2}|A\d{2})$') THEN NULL
+                  WHEN left(period, 1) = 'M' AND n BETWEEN 1 AND 12 THEN n
+                  WHEN left(period, 1) = 'Q' AND n BETWEEN 1 AND 4 THEN 3 * n - 2
+                  WHEN left(period, 1) = 'A' AND n = 1 THEN 1 END AS m
+      FROM (
+        SELECT page_id, fetched_at, spos, dpos,
+               json_extract_string(s, '$.seriesID') AS series_id,
+               json_extract_string(d, '$.period') AS period,
+               json_extract_string(d, '$.year') AS year,
+               json_extract_string(d, '$.value') AS vtext,
+               TRY_CAST(substr(json_extract_string(d, '$.period'), 2) AS INTEGER) AS n
+        FROM (
+          SELECT page_id, fetched_at, s, spos, unnest(darr) AS d,
+                 generate_subscripts(darr, 1) AS dpos
+          FROM (
+            SELECT page_id, fetched_at, s, spos,
+                   TRY(CAST(json_extract(s, '$.data') AS JSON[])) AS darr
+            FROM (
+              SELECT page_id, fetched_at, unnest(sarr) AS s,
+                     generate_subscripts(sarr, 1) AS spos
+              FROM (
+                SELECT page_id, fetched_at,
+                       TRY(CAST(json_extract(body, '$.Results.series') AS JSON[])) AS sarr
+                FROM landed_pages
+                WHERE feed = 'bls_cpi' AND http_status = 200
+                  AND TRY(json_extract_string(body, '$.status')) = 'REQUEST_SUCCEEDED'
+              ) pages) series) with_data) entries) coded) e
+    JOIN series_catalog c ON c.series_id = e.series_id AND c.table_name = 'bls_cpi') typed
+  WHERE date IS NOT NULL AND value IS NOT NULL) ranked
+WHERE rn = 1
+"""
+
+
 def ams_reports_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market-news report pages to usda_ams_retail and usda_ams_wholesale rows.
 

@@ -20,6 +20,8 @@ CASES = [
     (feeds.cms_drugs_ingest, feeds.DRUG_SPENDING_SQL),
     (feeds.eia_electricity_ingest, feeds.ELECTRICITY_ROWS_SQL),
     (feeds.fred_series_ingest, feeds.RESERVE_BANK_ROWS_SQL),
+    (feeds.eia_gas_retail_ingest, feeds.GAS_RETAIL_ROWS_SQL),
+    (feeds.bls_index_ingest, feeds.CPI_SERIES_ROWS_SQL),
 ]
 
 
