@@ -269,6 +269,54 @@ WHERE rn = 1
 """
 
 
+# Reference SQL of the average-price ingest: catalog series, monthly codes, first in page.
+AVG_PRICE_SERIES_ROWS_SQL = r"""
+SELECT page_id, series_id, item, unit, date, price, fetched_at
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY page_id, series_id, date
+                               ORDER BY spos, dpos) AS rn
+  FROM (
+    SELECT e.page_id, e.series_id, c.name AS item, c.unit, e.fetched_at, e.spos, e.dpos,
+           CASE WHEN y BETWEEN 1 AND 9999 AND m IS NOT NULL THEN make_date(y, m, 1) END
+             AS date,
+           CASE WHEN regexp_matches(vtext, '^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$')
+                THEN TRY_CAST(trim(vtext) AS DOUBLE) END AS price
+    FROM (
+      SELECT *,
+             CASE WHEN regexp_matches(year, '^\s*[+-]?\d{1,9}(\.0*)?\s*$')
+                  THEN CAST(CAST(trim(year) AS DOUBLE) AS INTEGER) END AS y,
+             CASE WHEN regexp_matches(period, '^M\d{2}$') AND n BETWEEN 1 AND 12 THEN n END
+               AS m
+      FROM (
+        SELECT page_id, fetched_at, spos, dpos,
+               json_extract_string(s, '$.seriesID') AS series_id,
+               json_extract_string(d, '$.period') AS period,
+               json_extract_string(d, '$.year') AS year,
+               json_extract_string(d, '$.value') AS vtext,
+               TRY_CAST(substr(json_extract_string(d, '$.period'), 2) AS INTEGER) AS n
+        FROM (
+          SELECT page_id, fetched_at, s, spos, unnest(darr) AS d,
+                 generate_subscripts(darr, 1) AS dpos
+          FROM (
+            SELECT page_id, fetched_at, s, spos,
+                   TRY(CAST(json_extract(s, '$.data') AS JSON[])) AS darr
+            FROM (
+              SELECT page_id, fetched_at, unnest(sarr) AS s,
+                     generate_subscripts(sarr, 1) AS spos
+              FROM (
+                SELECT page_id, fetched_at,
+                       TRY(CAST(json_extract(body, '$.Results.series') AS JSON[])) AS sarr
+                FROM landed_pages
+                WHERE feed = 'bls_avg_prices' AND http_status = 200
+                  AND TRY(json_extract_string(body, '$.status')) = 'REQUEST_SUCCEEDED'
+              ) pages) series) with_data) entries) coded) e
+    JOIN series_catalog c ON c.series_id = e.series_id AND c.table_name = 'bls_avg_prices'
+  ) typed
+  WHERE date IS NOT NULL AND price IS NOT NULL) ranked
+WHERE rn = 1
+"""
+
+
 def ams_reports_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market-news report pages to usda_ams_retail and usda_ams_wholesale rows.
 

@@ -22,6 +22,7 @@ CASES = [
     (feeds.fred_series_ingest, feeds.RESERVE_BANK_ROWS_SQL),
     (feeds.eia_gas_retail_ingest, feeds.GAS_RETAIL_ROWS_SQL),
     (feeds.bls_index_ingest, feeds.CPI_SERIES_ROWS_SQL),
+    (feeds.bls_avg_api_ingest, feeds.AVG_PRICE_SERIES_ROWS_SQL),
 ]
 
 
