@@ -438,6 +438,28 @@ def fews_prices_ingest(spark: SparkSession, data_dir: str,
 
 
 # ------------------------------------------------------------ product pages
+# Reference SQL of the grocery product ingest: first item, promo unless null or zero.
+STORE_PRODUCT_ROWS_SQL = r"""
+SELECT page_id, upc, product_id, product_name, brand, category, size, price, regular_price,
+       promo_price, store_id, zip_code, fetched_at
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY page_id, upc, store_id ORDER BY pos) AS rn
+  FROM (
+    SELECT page_id, store_id, zip_code, fetched_at, pos,
+           p.upc AS upc, p.productId AS product_id, p.description AS product_name,
+           p.brand AS brand, COALESCE(array_to_string(p.categories, ','), '') AS category,
+           p.items[1].size AS size,
+           COALESCE(NULLIF(p.items[1].price.promo, 0.0), p.items[1].price.regular) AS price,
+           p.items[1].price.regular AS regular_price, p.items[1].price.promo AS promo_price
+    FROM (SELECT page_id, store_id, zip_code, fetched_at, unnest(products) AS p,
+                 generate_subscripts(products, 1) AS pos
+          FROM store_product_pages) entries) candidates
+  WHERE upc IS NOT NULL AND regexp_replace(upc, '\s+', '', 'g') <> ''
+    AND product_name IS NOT NULL AND price IS NOT NULL) ranked
+WHERE rn = 1
+"""
+
+
 def kroger_products_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grocery search pages to one priced row per fetch, UPC and store."""
     rows = sheets.store_products(read_table(spark, data_dir, "store_product_pages"))

@@ -23,6 +23,7 @@ CASES = [
     (feeds.eia_gas_retail_ingest, feeds.GAS_RETAIL_ROWS_SQL),
     (feeds.bls_index_ingest, feeds.CPI_SERIES_ROWS_SQL),
     (feeds.bls_avg_api_ingest, feeds.AVG_PRICE_SERIES_ROWS_SQL),
+    (feeds.kroger_products_ingest, feeds.STORE_PRODUCT_ROWS_SQL),
 ]
 
 
