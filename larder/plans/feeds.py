@@ -317,6 +317,51 @@ WHERE rn = 1
 """
 
 
+# Reference SQL of the market-report ingest: the weighted-price key picks the layout.
+MARKET_REPORT_ROWS_SQL = r"""
+SELECT DISTINCT "table", page_id, report, commodity, variety, grade, size, unit, organic,
+       origin, location, date, price, fetched_at
+FROM (
+  SELECT feed AS "table", page_id, fetched_at,
+         json_extract_string(r, '$.slug_name') AS report,
+         json_extract_string(r, '$.commodity') AS commodity,
+         json_extract_string(r, '$.variety') AS variety,
+         json_extract_string(r, '$.grade') AS grade,
+         CASE WHEN weighted THEN json_extract_string(r, '$.size')
+              ELSE json_extract_string(r, '$.item_size') END AS size,
+         json_extract_string(r, '$.package') AS unit,
+         json_extract_string(r, '$.organic') AS organic,
+         json_extract_string(r, '$.origin') AS origin,
+         CASE WHEN weighted THEN json_extract_string(r, '$.region')
+              ELSE json_extract_string(r, '$.market_location_name') END AS location,
+         COALESCE(
+           CASE WHEN regexp_matches(trim(dtext), '^\d{4}-\d{1,2}-\d{1,2}$')
+                THEN TRY_CAST(trim(dtext) AS DATE) END,
+           CAST(TRY_STRPTIME(trim(dtext), '%m/%d/%Y') AS DATE)) AS date,
+         CASE WHEN weighted THEN wtd
+              WHEN lo IS NOT NULL AND hi IS NOT NULL THEN (lo + hi) / 2
+              ELSE COALESCE(lo, hi) END AS price
+  FROM (
+    SELECT *, list_contains(json_keys(r), 'wtd_avg_price') AS weighted,
+           COALESCE(CASE WHEN regexp_replace(json_extract_string(r, '$.report_begin_date'),
+                                             '\s+', '', 'g') <> ''
+                         THEN json_extract_string(r, '$.report_begin_date') END,
+                    json_extract_string(r, '$.report_date')) AS dtext,
+           CASE WHEN regexp_matches(json_extract_string(r, '$.wtd_avg_price'), '^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$')
+                THEN TRY_CAST(trim(json_extract_string(r, '$.wtd_avg_price')) AS DOUBLE) END AS wtd,
+           CASE WHEN regexp_matches(json_extract_string(r, '$.low_price'), '^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$')
+                THEN TRY_CAST(trim(json_extract_string(r, '$.low_price')) AS DOUBLE) END AS lo,
+           CASE WHEN regexp_matches(json_extract_string(r, '$.high_price'), '^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$')
+                THEN TRY_CAST(trim(json_extract_string(r, '$.high_price')) AS DOUBLE) END AS hi
+    FROM (SELECT feed, page_id, fetched_at,
+                 unnest(TRY(CAST(json_extract(body, '$.results') AS JSON[]))) AS r
+          FROM landed_pages
+          WHERE feed IN ('usda_ams_retail', 'usda_ams_wholesale') AND http_status = 200
+         ) recs) fields) typed
+WHERE commodity IS NOT NULL AND date IS NOT NULL AND price IS NOT NULL
+"""
+
+
 def ams_reports_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market-news report pages to usda_ams_retail and usda_ams_wholesale rows.
 
