@@ -505,6 +505,38 @@ WHERE rn = 1
 """
 
 
+# Reference SQL of the grocery catalog ingest: first per page, then latest per UPC and store.
+STORE_CATALOG_ROWS_SQL = r"""
+SELECT upc, product_id, product_name, brand, category, size, price, regular_price,
+       promo_price, in_store, curbside, delivery, ship_to_home, store_id, store_name,
+       zip_code, match_term, fetched_at
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY upc, store_id
+                               ORDER BY fetched_at DESC NULLS LAST, page_id DESC NULLS LAST,
+                                        pos) AS latest
+  FROM (
+    SELECT *, row_number() OVER (PARTITION BY page_id, store_id, match_term, upc
+                                 ORDER BY pos) AS first_in_page
+    FROM (
+      SELECT page_id, store_id, store_name, zip_code, match_term, fetched_at, pos,
+             p.upc AS upc, p.productId AS product_id, p.description AS product_name,
+             p.brand AS brand, COALESCE(array_to_string(p.categories, ','), '') AS category,
+             p.items[1].size AS size,
+             COALESCE(NULLIF(p.items[1].price.promo, 0.0), p.items[1].price.regular) AS price,
+             p.items[1].price.regular AS regular_price, p.items[1].price.promo AS promo_price,
+             COALESCE(p.items[1].fulfillment.inStore, false) AS in_store,
+             COALESCE(p.items[1].fulfillment.curbside, false) AS curbside,
+             COALESCE(p.items[1].fulfillment.delivery, false) AS delivery,
+             COALESCE(p.items[1].fulfillment.shipToHome, false) AS ship_to_home
+      FROM (SELECT page_id, store_id, store_name, zip_code, match_term, fetched_at,
+                   unnest(products) AS p, generate_subscripts(products, 1) AS pos
+            FROM store_product_pages) entries) candidates
+    WHERE upc IS NOT NULL AND regexp_replace(upc, '\s+', '', 'g') <> '') with_upc
+  WHERE first_in_page = 1 AND product_name IS NOT NULL AND price IS NOT NULL) ranked
+WHERE latest = 1
+"""
+
+
 def kroger_products_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grocery search pages to one priced row per fetch, UPC and store."""
     rows = sheets.store_products(read_table(spark, data_dir, "store_product_pages"))

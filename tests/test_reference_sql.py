@@ -25,6 +25,7 @@ CASES = [
     (feeds.bls_avg_api_ingest, feeds.AVG_PRICE_SERIES_ROWS_SQL),
     (feeds.kroger_products_ingest, feeds.STORE_PRODUCT_ROWS_SQL),
     (feeds.ams_reports_ingest, feeds.MARKET_REPORT_ROWS_SQL),
+    (feeds.kroger_catalog_ingest, feeds.STORE_CATALOG_ROWS_SQL),
 ]
 
 
