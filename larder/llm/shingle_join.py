@@ -82,8 +82,9 @@ def boxes(hashes: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarr
 
     A set of size n belongs to the band floor(log2 n), and to the next one if a
     similar set may lie there.  Each band has more blocks of coordinates than
-    similar sets have differences.  A box is a block with its counts; empty blocks
-    make boxes only for sets with so few others that they may be needed.
+    similar sets have differences.  A box is a block with its counts.  Of each set only
+    the fullest blocks count, one more than there can be differences: some
+    similar block is among them in both sets.
     """
     band = np.floor(np.log2(np.maximum(sizes, 1))).astype(np.int64)
     near = (sizes * 100 >= 2.0 ** (band + 1) * percent) & (sizes > 0)
@@ -102,10 +103,11 @@ def boxes(hashes: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarr
     slot = np.repeat(base, n) + ((group >> np.uint64(20)) % np.repeat(blocks, n).astype(np.uint64)).astype(np.int64)
     counts = np.zeros(blocks.sum(), np.uint64)
     np.add.at(counts, slot, mix(group))
-    full = np.zeros(len(counts), bool)
-    full[slot] = True
-    sparse = np.add.reduceat(full, base, dtype=np.int64) <= differ
-    kept = full | np.repeat(sparse, blocks)
+    inside = np.bincount(slot, minlength=len(counts))
+    segment = np.repeat(np.arange(len(owner)), blocks)
+    fullest = inside[np.lexsort((-inside, segment))]
+    own = np.minimum(differ, n * (100 - percent) // percent)
+    kept = inside >= np.repeat(fullest[base + own], blocks)  # blocks as full as the last one count too
     number = np.arange(len(counts)) - np.repeat(base, blocks)
     ids = mix(counts + mix(number.astype(np.uint64) * np.uint64(64) + np.repeat(level, blocks).astype(np.uint64)))
     return ids[kept].view(np.int64), np.bincount(np.repeat(owner, blocks)[kept], minlength=len(sizes))
