@@ -110,7 +110,7 @@ def dedup_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min_wo
     count as one document and get the same result.
     """
     held = docs.withColumn("_doc", F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text")))
-    lines = line_table(held.select(F.col("_doc").alias("doc"), F.col(text).alias("text")))
+    lines = settle(line_table(held.select(F.col("_doc").alias("doc"), F.col(text).alias("text"))), "lines")
     stretches = run_prefixes(settle(repeated_stretches(lines, min_words), "repeated-lines"), min_words)
     suffixes = settle(stretches, "stretches")
     depth = suffixes.agg(F.max(F.array_max("lengths"))).first()[0] or 0
