@@ -32,6 +32,12 @@ class Contract:
     series_col: str | None = None
     produced: bool = True
 
+    def store_layout(self) -> "Contract":
+        """What the observation store needs of any table: a series, a period and a value."""
+        needed = ("series_id", "date", "value")
+        return replace(self, key=("table_name", "series_id", "date"), required=needed,
+                       critical=needed, date_col="date", ranges={})
+
     def series_layout(self) -> "Contract":
         """The contract as it applies to the long observation layout."""
 

@@ -7,27 +7,12 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension that is shipped whole to every task.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``dim`` for broadcast only after checking it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows.  A larger dimension is
-    left to the planner, which shuffles both sides (and adaptive execution
-    may still broadcast it once its real size is known).
-    """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
-
 
 def attach_catalog(df: DataFrame, catalog_df: DataFrame, on: Sequence[str],
                    columns: Sequence[str]) -> DataFrame:
     """Add catalog columns by exact match on ``on``; rows the catalog lacks drop."""
     dim = catalog_df.select(*on, *columns)
-    return df.join(broadcast_if_small(dim), list(on), "inner")
+    return df.join(dim, list(on), "inner")
 
 
 def attach_labels(code: Column, labels: dict[str, str]) -> Column:

@@ -35,6 +35,7 @@ class CheckOptions:
     freshness: bool = True
     max_age_hours: float = 2.0
     series_layout: bool = False
+    store_layout: bool = False
 
 
 def _as_of_date(o: CheckOptions) -> _dt.date:
@@ -51,6 +52,8 @@ def _contract_for(table: str, o: CheckOptions) -> Contract | None:
     if not catalog.is_known(table):
         return None
     c = catalog.contract(table)
+    if o.store_layout:
+        return c.store_layout()
     return c.series_layout() if o.series_layout and c.measure else c
 
 

@@ -202,7 +202,7 @@ def electronics_prices(products: DataFrame, fetched_at: _dt.datetime = FETCHED_A
         F.col("regularPrice").cast("double").alias("regular_price"),
         sale_price(F.col("onSale"), F.col("salePrice"), F.col("regularPrice"))
          .cast("double").alias("price"),
-        F.coalesce(F.col("onSale"), F.lit(False)).alias("on_sale"),
+        F.col("onSale").alias("on_sale"),
         F.coalesce(blank_to_null(F.col("currency")), F.lit("USD")).alias("currency"),
         _ts(fetched_at).alias("fetched_at"))
     out = out.where(F.col("product_name").isNotNull() & F.col("price").isNotNull())

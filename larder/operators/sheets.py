@@ -18,7 +18,6 @@ from larder.functions.parsing import month_name_to_number, safe_make_date, to_nu
 from larder.functions.products import product_columns
 from larder.functions.util import blank_to_null
 from larder.operators import dedup
-from larder.operators.joins import broadcast_if_small
 
 _YEAR_COLUMN = re.compile(r"^Y(\d+)$")
 
@@ -119,7 +118,7 @@ def melt_month_sheet(sheet: DataFrame, period_col: str, unit_label: str) -> Data
                           .alias("date"), to_number(F.col("text"), strip_commas=True)
                           .alias("value"))
                   .where(F.col("value").isNotNull()))
-    return values.join(broadcast_if_small(units), "commodity", "left")
+    return values.join(units, "commodity", "left")
 
 
 # Spending measures of the wide drug sheet: output name and column prefix.

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +20,7 @@ from pyspark.sql import functions as F
 from larder.functions.parsing import period_code_to_date, to_number
 from larder.functions.text import series_key, slugify
 from larder.catalog import STORE_COLUMNS
-from larder.operators import quality, records, sheets
-from larder.operators.joins import broadcast_if_small
+from larder.operators import dedup, quality, records, sheets
 from larder.operators.transforms import incremental_window, prefer_source
 from larder.sources.cubes import flatten_cubes
 from larder.plans.series_store import AS_OF, new_store, read_table
@@ -38,7 +38,7 @@ def land_batch(store: Store, table: str, rows: DataFrame,
     """Append ``rows`` to ``table``'s raw layer as one batch; returns its batch_id.
 
     The batch is named after the ingest time, so batch ids sort by time
-    within a table.  Placing the batch needs its newest fetch, so the write
+    within a table, and ends in a random part, so no two ingests share one.  Placing the batch needs its newest fetch, so the write
     evaluates ``rows`` twice (a partial aggregate, then the rows).  With
     ``stage`` the rows are first written once to a staging folder of the
     store and the batch is written from those files, which pays off when
@@ -46,7 +46,7 @@ def land_batch(store: Store, table: str, rows: DataFrame,
     is removed afterwards.
     """
     when = now or _dt.datetime.now(_dt.timezone.utc)
-    batch_id = batch_id_for(table, when, seq=when.minute)
+    batch_id = f"{batch_id_for(table, when, seq=when.minute)}-{when:%S%f}-{uuid.uuid4().hex[:8]}"
     if not stage:
         store.write_batch(rows, table, batch_id, now=now)
         return batch_id
@@ -365,16 +365,15 @@ WHERE commodity IS NOT NULL AND date IS NOT NULL AND price IS NOT NULL
 def ams_reports_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market-news report pages to usda_ams_retail and usda_ams_wholesale rows.
 
-    Pages cut off by the provider's row cap are reported in the log, since
-    their rows are incomplete.
+    The log counts pages cut off by the provider's row cap, whose rows are
+    incomplete; ``series_store.check_truncation`` lists every one of them.
     """
     pages = _pages(spark, data_dir)
     capped = quality.truncated_pages(
         pages.where(F.col("feed").isin("usda_ams_retail", "usda_ams_wholesale")))
-    sample = capped.limit(20).collect()
-    if sample:
-        log.warning("report pages hit the row cap (first %d shown): %s", len(sample),
-                    ", ".join(f"{r.page_id} ({r.returned} of {r.total})" for r in sample))
+    n_capped = capped.count()
+    if n_capped:
+        log.warning("%d report pages hit the row cap", n_capped)
     rows = landed.market_report_rows(pages)
     return ingest_split(new_store(spark, "ams"), rows, "table",
                         ("usda_ams_retail", "usda_ams_wholesale"))
@@ -543,6 +542,14 @@ def kroger_products_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest(new_store(spark, "kroger"), "kroger_products", rows)
 
 
+def dedup_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price of each product in each store at each fetch, from the last page that showed it."""
+    rows = sheets.store_products(read_table(spark, data_dir, "store_product_pages"))
+    key = ["upc", "store_id", "fetched_at"]
+    return dedup.keep_top(rows, key, [dedup.desc("page_id", nulls_first=False)]).select(
+        *key, "price", "regular_price", "promo_price")
+
+
 def kroger_catalog_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grocery search pages to the latest catalog row per UPC and store."""
     rows = sheets.store_catalog(read_table(spark, data_dir, "store_product_pages"))
@@ -595,7 +602,7 @@ def bls_flatfile_rows(lines: DataFrame, catalog: DataFrame,
     r = records.padded_flatfile_rows(lines)
     cat = catalog.where(F.col("table_name") == table).select(
         "series_id", F.col("name").alias("item"), "unit")
-    r = r.join(broadcast_if_small(cat), "series_id")
+    r = r.join(cat, "series_id")
     p = F.col("period")
     date = F.when(p.rlike(r"^M\d{2}$"), period_code_to_date(F.col("year"), p, True))
     when = fetched_at or _dt.datetime.now(_dt.timezone.utc)

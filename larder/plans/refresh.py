@@ -65,7 +65,7 @@ def validate_newest(store: Store, tables: Sequence[str], as_of: _dt.datetime = A
     prev = _pick(raw, {t: ids[-2] for t, ids in listing.items()
                        if t in tables and len(ids) > 1})
     prev_counts = prev.groupBy("table_name").agg(F.count(F.lit(1)).alias("prev_rows"))
-    opts = quality.CheckOptions(as_of=as_of, freshness=False, series_layout=True)
+    opts = quality.CheckOptions(as_of=as_of, freshness=False, store_layout=True)
     return quality.check_rows(spark, newest.drop("year", "month"), list(tables), opts,
                               prev_counts)
 

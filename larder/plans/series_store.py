@@ -27,25 +27,9 @@ SERIES_KEY = ("table_name", "series_id", "date")
 AS_OF = _dt.datetime(2027, 1, 1, tzinfo=_dt.timezone.utc)
 
 
-# Inputs above this size are spread over all cores when they scan as too few partitions.
-SPREAD_MIN_BYTES = 2 << 20
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table, spread over the session's cores when it scans too narrowly.
-
-    A large table stored as a few big files (or one row group) scans as a
-    handful of tasks, and every narrow step after the scan (parsing,
-    melting, partial aggregation) inherits that.  When such an input is
-    worth it, one round-robin repartition spreads it; inputs that already
-    scan as many partitions, as on a cluster, are left alone.
-    """
-    path = f"{data_dir.rstrip('/')}/{name}.parquet"
-    df = spark.read.parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores and fs.size_bytes(spark, path) >= SPREAD_MIN_BYTES:
-        df = df.repartition(cores)
-    return df
+    """One input table of ``data_dir``."""
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,10 +222,14 @@ def _tables_of(obs: DataFrame) -> list[str]:
 
 def store_checks(spark: SparkSession, obs: DataFrame, freshness: bool,
                  as_of: _dt.datetime = AS_OF, max_age_hours: float = 2.0,
-                 tables: Sequence[str] | None = None) -> DataFrame:
-    """All check results for the newest batch of each table of ``obs``."""
-    opts = quality.CheckOptions(as_of=as_of, freshness=freshness,
-                                max_age_hours=max_age_hours, series_layout=True)
+                 tables: Sequence[str] | None = None, store_layout: bool = False) -> DataFrame:
+    """All check results for the newest batch of each table of ``obs``.
+
+    With ``store_layout`` every table is held to what the store itself needs,
+    instead of to its own contract.
+    """
+    opts = quality.CheckOptions(as_of=as_of, freshness=freshness, max_age_hours=max_age_hours,
+                                series_layout=True, store_layout=store_layout)
     newest, previous = quality.newest_and_previous(obs)
     names = list(tables) if tables is not None else _tables_of(obs)
     return quality.check_rows(spark, newest, names, opts, previous)
@@ -322,7 +310,8 @@ def validate_table(spark: SparkSession, data_dir: str, table: str = "bls_cpi"
 def validate_store(spark: SparkSession, data_dir: str, as_of: _dt.datetime = AS_OF
                    ) -> DataFrame:
     """PASS or FAIL per table's newest batch, with error and warning counts."""
-    res = store_checks(spark, observations(spark, data_dir), freshness=False, as_of=as_of)
+    res = store_checks(spark, observations(spark, data_dir), freshness=False, as_of=as_of,
+                       store_layout=True)
     s = quality.summarize(res)
     return s.select("table_name", F.when(F.col("errors") > 0, "FAIL").otherwise("PASS")
                     .alias("status"), "errors", "warnings")

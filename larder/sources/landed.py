@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from larder.functions.parsing import period_code_to_date, to_date_lenient, to_number
 from larder.functions.util import blank_to_null
 from larder.operators import dedup
-from larder.operators.joins import broadcast_if_small
 
 # Layout of a statistical series-API response (status plus Results.series[].data[]).
 _SERIES_BODY = ("struct<status:string, Results:struct<series:array<struct<"
@@ -45,7 +44,7 @@ def ok_pages(pages: DataFrame, *feeds: str) -> DataFrame:
 def _catalog_for(catalog: DataFrame, table: str | None, columns: dict[str, str]) -> DataFrame:
     cat = catalog if table is None else catalog.where(F.col("table_name") == table)
     cat = cat.select("series_id", *[F.col(src).alias(dst) for src, dst in columns.items()])
-    return broadcast_if_small(cat)
+    return cat
 
 
 def series_api_entries(pages: DataFrame) -> DataFrame:

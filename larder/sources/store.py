@@ -89,7 +89,8 @@ class Store:
         """Append every batch of ``df`` (columns ``table_name`` and ``batch_id``).
 
         Each batch lands whole under the year and month of its greatest
-        non-null ``fetched_at``, or of ``now`` when it has none.  Payload
+        non-null ``fetched_at``, or of ``now`` when it has none.  A batch that
+        is written again stays where it was stored first, so one copy is left.  Payload
         columns named ``year`` or ``month`` are rejected, since partition
         columns would silently replace them.
         """
@@ -109,6 +110,7 @@ class Store:
                             F.month(stamp).alias("month"),
                             F.ceil(F.col("__rows") / F.lit(ROWS_PER_BATCH_FILE))
                              .cast("int").alias("__files")))
+        stamps = self._where_stored(stamps)
         out = df.join(stamps, ["table_name", "batch_id"])
         payload = [c for c in df.columns if c not in ("table_name", "batch_id")]
         # A batch goes to as many tasks as its size needs (a hot batch is
@@ -124,6 +126,17 @@ class Store:
             .partitionBy("table_name", "year", "month", "batch_id")
             .parquet(self.raw_root))
 
+    def _where_stored(self, stamps: DataFrame) -> DataFrame:
+        """``stamps`` with the year and month of batches that the store already holds."""
+        if not fs.has_data_files(self.spark, self.raw_root):
+            return stamps
+        held = (self.spark.read.parquet(self.raw_root)
+                .groupBy("table_name", F.col("batch_id").cast("string").alias("batch_id"))
+                .agg(F.min(F.struct("year", "month")).alias("__held")))
+        return (stamps.join(held, ["table_name", "batch_id"], "left")
+                .withColumn("year", F.coalesce("__held.year", "year"))
+                .withColumn("month", F.coalesce("__held.month", "month")).drop("__held"))
+
     def _write_tasks(self) -> int:
         return max(int(self.spark.conf.get("spark.sql.shuffle.partitions")),
                    self.spark.sparkContext.defaultParallelism)

@@ -12,8 +12,10 @@ and the merge keeps no per-key state in the stream itself.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from larder.sources import fs
 from larder.plans.series_store import merge_into_curated
 from larder.sources.store import Store
 
@@ -28,11 +30,23 @@ LANDED_SCHEMA = T.StructType([
 
 
 def apply_micro_batch(store: Store, batch: DataFrame) -> None:
-    """Append one micro-batch to raw and merge it into curated."""
+    """Append one micro-batch to raw and merge it into curated.
+
+    A written batch may arrive in parts: rows that the store holds of it are
+    kept, and those it lacks are added, so a repeated micro-batch changes nothing.
+    """
     batch = batch.drop("year", "month")
     if batch.isEmpty():
         return
-    store.write_batches(batch)
+    whole = batch
+    if fs.has_data_files(store.spark, store.raw_root):
+        held = (store.spark.read.parquet(store.raw_root)
+                .withColumn("batch_id", F.col("batch_id").cast("string"))
+                .join(batch.select("table_name", "batch_id").distinct(),
+                      ["table_name", "batch_id"], "left_semi").select(*batch.columns))
+        # The rows must be safe before their folder is replaced.
+        whole = held.unionByName(batch.exceptAll(held)).checkpoint(eager=True)
+    store.write_batches(whole)
     merge_into_curated(store, batch)
 
 
