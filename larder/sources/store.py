@@ -85,12 +85,14 @@ class Store:
         return fs.has_data_files(self.spark, self.curated_path(table))
 
     # ----------------------------------------------------------------- write
-    def write_batches(self, df: DataFrame, now: _dt.datetime | None = None) -> None:
+    def write_batches(self, df: DataFrame, now: _dt.datetime | None = None,
+                      find_earlier: bool = False) -> None:
         """Append every batch of ``df`` (columns ``table_name`` and ``batch_id``).
 
         Each batch lands whole under the year and month of its greatest
-        non-null ``fetched_at``, or of ``now`` when it has none.  A batch that
-        is written again stays where it was stored first, so one copy is left.  Payload
+        non-null ``fetched_at``, or of ``now`` when it has none.  With
+        ``find_earlier``, which lists the whole raw layer, a batch that is written
+        again stays where it was stored first, so one copy is left.  Payload
         columns named ``year`` or ``month`` are rejected, since partition
         columns would silently replace them.
         """
@@ -110,7 +112,8 @@ class Store:
                             F.month(stamp).alias("month"),
                             F.ceil(F.col("__rows") / F.lit(ROWS_PER_BATCH_FILE))
                              .cast("int").alias("__files")))
-        stamps = self._where_stored(stamps)
+        if find_earlier:
+            stamps = self._where_stored(stamps)
         out = df.join(stamps, ["table_name", "batch_id"])
         payload = [c for c in df.columns if c not in ("table_name", "batch_id")]
         # A batch goes to as many tasks as its size needs (a hot batch is
@@ -150,7 +153,7 @@ class Store:
         if "table_name" in df.columns:
             df = df.drop("table_name")
         self.write_batches(df.withColumn("table_name", F.lit(table))
-                             .withColumn("batch_id", F.lit(batch_id)), now=now)
+                             .withColumn("batch_id", F.lit(batch_id)), now=now, find_earlier=True)
 
     def write_curated(self, df: DataFrame, table: str | None = None) -> None:
         """Replace the curated snapshot of each table present in ``df``.

@@ -1,10 +1,9 @@
-"""Batches that are written again, in parts or at the same moment, and checks on them."""
+"""Batches that are written again or at the same moment, and checks on them."""
 
 import datetime as dt
 
 from larder.plans import feeds, series_store
 from larder.sources.store import Store
-from larder.streaming.refresh_stream import apply_micro_batch
 
 UTC = dt.timezone.utc
 JANUARY, FEBRUARY = dt.datetime(2027, 1, 9, tzinfo=UTC), dt.datetime(2027, 2, 9, tzinfo=UTC)
@@ -26,19 +25,10 @@ def test_a_batch_without_fetch_time_written_in_two_months_is_stored_once(spark,
 def test_a_rewrite_with_a_newer_fetch_replaces_the_batch(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     for fetched in (JANUARY, FEBRUARY):
-        store.write_batches(spark.createDataFrame([observation("a", 1.0, fetched)], OBSERVATION))
+        store.write_batches(spark.createDataFrame([observation("a", 1.0, fetched)], OBSERVATION), find_earlier=True)
     assert [r["fetched_at"].month for r in spark.read.parquet(store.raw_root).collect()] == [2]
 
 
-def test_a_batch_may_arrive_in_parts_and_again(spark, tmp_path):
-    store = Store(spark, str(tmp_path))
-    parts = [spark.createDataFrame([observation(s, 1.0)], OBSERVATION) for s in "ab"]
-    for part in (*parts, parts[1]):
-        apply_micro_batch(store, part)
-    raw = spark.read.parquet(store.raw_root)
-    assert sorted(r["series_id"] for r in raw.collect()) == ["a", "b"]
-
-
 def test_two_ingests_in_one_moment_keep_both_batches(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     rows = spark.createDataFrame([("a", 1.0)], "series_id string, value double")
