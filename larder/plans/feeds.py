@@ -616,24 +616,3 @@ def bls_avg_preferred(file_rows: DataFrame, api_rows: DataFrame) -> DataFrame:
     """Flat-file rows when the files yield any, else the API rows (same layout)."""
     api = api_rows.select("series_id", "item", "unit", "date", "price", "fetched_at")
     return prefer_source(file_rows, api)
-
-
-# Column headers of the retail price tables inside the zipped downloads.
-RETAIL_TABLE_COLUMNS = ("REF_DATE", "GEO", "Products", "UOM", "VALUE")
-
-
-def retail_price_rows(spark: SparkSession, folder: str, as_of: _dt.date = AS_OF.date(),
-                      backfill: bool = False) -> DataFrame:
-    """Zipped retail price tables to statcan_retail_prices rows within the window."""
-    from larder.sources.archives import zipped_csv_rows
-    raw = zipped_csv_rows(spark, folder, RETAIL_TABLE_COLUMNS)
-    ref = F.trim(F.col("REF_DATE"))
-    date = F.when(ref.rlike(r"^\d{4}-\d{2}$"),
-                  F.try_to_date(F.concat(ref, F.lit("-01")), "yyyy-MM-dd"))
-    rows = raw.select(F.col("GEO").alias("geo"), F.col("Products").alias("item"),
-                      F.col("UOM").alias("unit"), date.alias("date"),
-                      to_number(F.col("VALUE"), strip_commas=True).alias("price"))
-    rows = rows.where(F.col("date").isNotNull() & F.col("price").isNotNull()
-                      & F.col("item").isNotNull())
-    rows = rows.withColumn("series_id", series_key("geo", "item"))
-    return incremental_window(rows, as_of, backfill, table="statcan_retail_prices")
