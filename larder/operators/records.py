@@ -75,7 +75,7 @@ def prices_received(records: DataFrame, fetched_at: _dt.datetime = FETCHED_AT) -
 
 
 def seafood_landings(records: DataFrame, as_of: _dt.date = AS_OF,
-                     backfill: bool = False, lookback_years: int = 5) -> DataFrame:
+                     backfill: bool = True, lookback_years: int = 5) -> DataFrame:
     """Landings per species, state and year with price per pound."""
     pounds = F.col("pounds").cast("double")
     dollars = F.col("dollars").cast("double")

@@ -14,7 +14,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.parsing import month_name_to_number, safe_make_date, to_number
+from larder.functions.parsing import month_name_to_number, month_token_to_date, safe_make_date, to_number
 from larder.functions.products import product_columns
 from larder.functions.util import blank_to_null
 from larder.operators import dedup
@@ -95,30 +95,26 @@ def month_label_columns(columns: Sequence[str], fmt: str = "%b-%Y") -> dict[str,
     return out
 
 
-def melt_month_sheet(sheet: DataFrame, period_col: str, unit_label: str) -> DataFrame:
-    """A monthly sheet with one column per commodity to (commodity, unit, date, value).
+def melt_header_grid(cells: DataFrame, sheet: str, name_row: int, unit_row: int) -> DataFrame:
+    """Monthly sheets of workbooks to (commodity, unit, date, value, fetched_at), one row per number.
 
-    Rows whose period is a 'YYYYMmm' label carry values; the row whose
-    period equals ``unit_label`` carries each commodity's unit.  Both halves
-    melt with one projection and meet again in a join on the commodity
-    (the unit side holds one row per commodity).
+    ``cells`` holds one row per sheet row: workbook, sheet, row_no, fetched_at
+    and an array of (text, number).  ``name_row`` names the commodities and
+    ``unit_row`` their units by position; later rows are data if they begin
+    with a month such as 2024M03.  Columns without a name, texts and NaN drop.
     """
-    commodities = [c for c in sheet.columns if c != period_col]
-    cells = F.array(*[F.struct(F.lit(c).alias("commodity"),
-                               F.col(f"`{c}`").cast("string").alias("text"))
-                      for c in commodities])
-    long = sheet.select(F.trim(F.col(period_col)).alias("period"), F.inline(cells))
-    units = (long.where(F.col("period") == unit_label)
-                 .groupBy("commodity").agg(F.first("text", ignorenulls=True).alias("unit")))
-    p = F.col("period")
-    month = F.regexp_extract(p, r"^(\d{4})M(\d{2})$", 2)
-    year = F.regexp_extract(p, r"^(\d{4})M(\d{2})$", 1)
-    values = (long.where(p.rlike(r"^\d{4}M\d{2}$"))
-                  .select("commodity", safe_make_date(year.cast("int"), month.cast("int"))
-                          .alias("date"), to_number(F.col("text"), strip_commas=True)
-                          .alias("value"))
-                  .where(F.col("value").isNotNull()))
-    return values.join(units, "commodity", "left")
+    rows = cells.where(F.col("sheet") == sheet)
+    texts = F.transform("cells", lambda c: c["text"])
+    heads = rows.where(F.col("row_no").isin(name_row, unit_row)).groupBy("workbook").agg(
+        F.max(F.when(F.col("row_no") == name_row, texts)).alias("names"),
+        F.max(F.when(F.col("row_no") == unit_row, texts)).alias("units"))
+    month = F.get("cells", F.lit(0))["text"]
+    data = rows.where((F.col("row_no") > max(name_row, unit_row)) & month.rlike(r"^[0-9]{4}M[0-9]{2}\z"))
+    named = F.transform("cells", lambda c, i: F.struct(
+        F.when(i > 0, F.get("names", i)).alias("commodity"), F.get("units", i).alias("unit"), c["number"].alias("value")))
+    kept = F.filter(named, lambda x: x["commodity"].isNotNull() & x["value"].isNotNull() & ~F.isnan(x["value"]))
+    return data.join(heads, "workbook").select(
+        month_token_to_date(month).alias("date"), "fetched_at", F.inline(kept)).where("date is not null")
 
 
 # Spending measures of the wide drug sheet: output name and column prefix.

@@ -17,12 +17,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.parsing import period_code_to_date, to_number
+from larder.functions.parsing import month_token_to_date, period_code_to_date, to_number
 from larder.functions.text import series_key, slugify
 from larder.catalog import STORE_COLUMNS
 from larder.operators import dedup, quality, records, sheets
 from larder.operators.transforms import incremental_window, prefer_source
-from larder.sources.cubes import flatten_cubes
+from larder.sources.cubes import flatten_cubes, flatten_messages
 from larder.plans.series_store import AS_OF, new_store, read_table
 from larder.sources import fs, landed
 from larder.sources.store import Store, batch_id_for
@@ -34,7 +34,8 @@ LAST_CHECKS: dict[str, tuple[bool, int, int]] = {}
 
 
 def land_batch(store: Store, table: str, rows: DataFrame,
-               now: _dt.datetime | None = None, stage: bool = False) -> str:
+               now: _dt.datetime | None = None, stage: bool = False,
+               sort_by: tuple[str, ...] = ()) -> str:
     """Append ``rows`` to ``table``'s raw layer as one batch; returns its batch_id.
 
     The batch is named after the ingest time, so batch ids sort by time
@@ -48,11 +49,11 @@ def land_batch(store: Store, table: str, rows: DataFrame,
     when = now or _dt.datetime.now(_dt.timezone.utc)
     batch_id = f"{batch_id_for(table, when, seq=when.minute)}-{when:%S%f}-{uuid.uuid4().hex[:8]}"
     if not stage:
-        store.write_batch(rows, table, batch_id, now=now)
+        store.write_batch(rows, table, batch_id, now=now, sort_by=sort_by)
         return batch_id
     staging = f"{store.root}/_staging/{table}/{batch_id}"
     rows.write.mode("overwrite").parquet(staging)
-    store.write_batch(store.spark.read.parquet(staging), table, batch_id, now=now)
+    store.write_batch(store.spark.read.parquet(staging), table, batch_id, now=now, sort_by=sort_by)
     fs.remove_own(store.spark, staging)
     return batch_id
 
@@ -70,8 +71,8 @@ def validate_batch(store: Store, table: str, batch_id: str,
     return quality.check_rows(spark, written, [table], opts)
 
 
-def ingest(store: Store, table: str, rows: DataFrame, as_of: _dt.datetime = AS_OF
-           ) -> DataFrame:
+def ingest(store: Store, table: str, rows: DataFrame, as_of: _dt.datetime = AS_OF,
+           sort_by: tuple[str, ...] = ()) -> DataFrame:
     """Land ``rows`` as a batch of ``table``, validate it, return the stored rows.
 
     Payload columns that share a name with the store's partition columns
@@ -80,7 +81,7 @@ def ingest(store: Store, table: str, rows: DataFrame, as_of: _dt.datetime = AS_O
     """
     columns = rows.columns
     renamed = {c: f"payload_{c}" for c in STORE_COLUMNS if c in columns}
-    batch_id = land_batch(store, table, rows.withColumnsRenamed(renamed))
+    batch_id = land_batch(store, table, rows.withColumnsRenamed(renamed), sort_by=sort_by)
     checks = validate_batch(store, table, batch_id, as_of)
     summary = quality.summarize(checks).first()
     if summary is not None:
@@ -104,9 +105,9 @@ def ingest_split(store: Store, rows: DataFrame, table_col: str,
     return out
 
 
-def land_table(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
+def land_table(spark: SparkSession, table: str, rows: DataFrame, sort_by: tuple[str, ...] = ()) -> DataFrame:
     """Ingest already-normalised rows of ``table`` into a fresh store."""
-    return ingest(new_store(spark, table.replace("_", "-")), table, rows)
+    return ingest(new_store(spark, table.replace("_", "-")), table, rows, sort_by=sort_by)
 
 
 # ------------------------------------------------------------- landed pages
@@ -557,31 +558,51 @@ def kroger_catalog_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------- cubes, sheets and files
-def hicp_rows(cube_pages: DataFrame, as_of: _dt.date = AS_OF.date(),
-              backfill: bool = False) -> DataFrame:
-    """Consumer price cubes to eurostat_hicp rows by geo, coicop and unit, in the window."""
-    cells = flatten_cubes(cube_pages, ["geo", "coicop", "unit", "time"], keep=())
-    t = F.trim(F.col("time"))
-    date = F.when(t.rlike(r"^\d{4}-\d{2}$"),
-                  F.try_to_date(F.concat(t, F.lit("-01")), "yyyy-MM-dd"))
-    rows = cells.select("geo", "coicop", "unit", date.alias("date"), "value",
-                        series_key("geo", "coicop", "unit").alias("series_id"))
-    return incremental_window(rows, as_of, backfill, table="eurostat_hicp")
-
-
-def eurostat_hicp_ingest(spark: SparkSession, cube_pages: DataFrame,
-                         as_of: _dt.date = AS_OF.date(), backfill: bool = False) -> DataFrame:
-    """Flatten landed price cubes and land them as an eurostat_hicp batch."""
-    return land_table(spark, "eurostat_hicp", hicp_rows(cube_pages, as_of, backfill))
-
-
-def pinksheet_rows(sheet: DataFrame, period_col: str = "period", unit_label: str = "unit",
-                   as_of: _dt.date = AS_OF.date(), backfill: bool = False) -> DataFrame:
-    """Monthly commodity price sheet to worldbank_pinksheet rows within the window."""
-    long = sheets.melt_month_sheet(sheet, period_col, unit_label)
-    sid = series_key(F.upper(slugify(F.col("commodity"))), F.col("unit"))
-    rows = long.select("commodity", "unit", "date", "value", sid.alias("series_id"))
-    return incremental_window(rows, as_of, backfill, table="worldbank_pinksheet")
+def _messages(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    return read_table(spark, data_dir, "landed_messages").where(F.col("feed") == feed)
+
+
+def eurostat_hicp_ingest(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF.date(),
+                         backfill: bool = True) -> DataFrame:
+    """Landed consumer price cubes to eurostat_hicp rows by geo, coicop and unit."""
+    cells = flatten_cubes(_messages(spark, data_dir, "eurostat_hicp"), ["geo", "coicop", "unit", "time"],
+                          keep=("fetched_at",))
+    rows = cells.select("geo", "coicop", "unit", month_token_to_date("time").alias("date"), "value",
+                        series_key("geo", "coicop", "unit").alias("series_id"), "fetched_at")
+    rows = incremental_window(rows.dropna(subset=["geo", "coicop", "date"]), as_of, backfill, table="eurostat_hicp")
+    return land_table(spark, "eurostat_hicp", rows, sort_by=("geo", "coicop", "date"))
+
+
+def worldbank_prices_ingest(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF.date(),
+                            backfill: bool = True) -> DataFrame:
+    """The monthly price sheet of landed workbooks to worldbank_pinksheet rows."""
+    long = sheets.melt_header_grid(read_table(spark, data_dir, "workbook_rows"), "Monthly Prices",
+                                   name_row=5, unit_row=6)
+    rows = long.select("commodity", "unit", "date", "value", series_key("commodity", "unit").alias("series_id"),
+                       "fetched_at")
+    rows = incremental_window(rows, as_of, backfill, table="worldbank_pinksheet")
+    return land_table(spark, "worldbank_pinksheet", rows, sort_by=("commodity", "date"))
+
+
+def imf_commodities_ingest(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF.date(),
+                           backfill: bool = True) -> DataFrame:
+    """Landed statistical messages to imf_commodities rows, a series per indicator and transformation."""
+    found = flatten_messages(_messages(spark, data_dir, "imf_commodities"),
+                             ["COUNTRY", "INDICATOR", "DATA_TRANSFORMATION", "FREQUENCY"])
+    rows = found.select(
+        F.col("COUNTRY").alias("country"), F.col("INDICATOR").alias("indicator"),
+        F.col("DATA_TRANSFORMATION").alias("transformation"), F.col("FREQUENCY").alias("frequency"),
+        month_token_to_date("period").alias("date"), "value",
+        series_key("INDICATOR", "DATA_TRANSFORMATION").alias("series_id"), "fetched_at")
+    rows = incremental_window(rows.dropna(subset=["indicator", "date"]), as_of, backfill, table="imf_commodities")
+    return land_table(spark, "imf_commodities", rows, sort_by=("indicator", "date"))
+
+
+def product_search_prices_ingest(spark: SparkSession, data_dir: str,
+                                 ingest_day: _dt.date = AS_OF.date()) -> DataFrame:
+    """Landed product-search pages to product_search_prices rows, dated by the ingest day."""
+    rows = landed.product_search_rows(_messages(spark, data_dir, "product_search"), ingest_day)
+    return land_table(spark, "product_search_prices", rows, sort_by=("barcode",))
 
 
 def wide_price_rows(sheet: DataFrame, name_cols: tuple[str, ...] = ("commodity", "form"),

@@ -195,64 +195,19 @@ def market_report_rows(pages: DataFrame,
     return out.dropDuplicates()
 
 
-# Compact statistical-message layout: DataSet.Series[] with attribute keys and Obs[].
-_OBS = "struct<`@TIME_PERIOD`:string, `@OBS_VALUE`:string>"
-_SERIES = ("struct<`@FREQ`:string, `@REF_AREA`:string, `@INDICATOR`:string, "
-           "`@TRANSFORMATION`:string, Obs:string>")
-_MESSAGE = "struct<CompactData:struct<DataSet:struct<Series:string>>>"
-
-
-def _one_or_many(text: Column, element: str) -> Column:
-    """A JSON value that is either one object or an array of them, as an array."""
-    return F.when(F.trim(text).startswith("["), F.from_json(text, f"array<{element}>")) \
-        .otherwise(F.array(F.from_json(text, element)))
-
-
-def statistical_message_rows(pages: DataFrame) -> DataFrame:
-    """Commodity price messages to rows of country, indicator, transformation, frequency.
-
-    A message holds one series object or an array of them, and each series
-    one observation or an array; both shapes are accepted.  Observations
-    with an unparseable period or value drop.
-    """
-    msg = pages.select("fetched_at", F.from_json("body", _MESSAGE)
-                       .getField("CompactData").getField("DataSet").getField("Series")
-                       .alias("series_text"))
-    series = msg.select("fetched_at", F.explode(_one_or_many(F.col("series_text"), _SERIES))
-                        .alias("s"))
-    obs = series.select("fetched_at", "s", F.explode(_one_or_many(F.col("s.Obs"), _OBS))
-                        .alias("o"))
-    period = F.trim(F.col("o.`@TIME_PERIOD`"))
-    date = F.when(period.rlike(r"^\d{4}-\d{2}$"),
-                  F.try_to_date(F.concat(period, F.lit("-01")), "yyyy-MM-dd"))
-    out = obs.select(F.col("s.`@REF_AREA`").alias("country"),
-                     F.col("s.`@INDICATOR`").alias("indicator"),
-                     F.col("s.`@TRANSFORMATION`").alias("transformation"),
-                     F.col("s.`@FREQ`").alias("frequency"), date.alias("date"),
-                     to_number(F.col("o.`@OBS_VALUE`")).alias("value"), "fetched_at")
-    out = out.where(F.col("date").isNotNull() & F.col("value").isNotNull())
-    sid = F.concat_ws(".", *[F.coalesce(F.col(c), F.lit("")) for c in
-                             ("frequency", "country", "indicator", "transformation")])
-    return out.withColumn("series_id", sid)
-
-
-_SEARCH_BODY = ("struct<products:array<struct<barcode_number:string, title:string, "
-                "stores:array<struct<name:string, price:string, currency:string>>>>>")
-
-
 def product_search_rows(pages: DataFrame, ingest_day) -> DataFrame:
-    """Legacy product-search pages to one row per product and store offer.
+    """Legacy product-search pages to one row per product entry with a numeric price.
 
-    Offers without a barcode or a parseable price drop; the rows are dated
-    by the ingest day, since the feed carries no observation date.
+    An entry without a currency field is priced in USD; a currency given as null
+    stays null.  Rows are dated by the ingest day, since the feed carries no
+    observation date.
     """
-    prods = pages.select("fetched_at", F.explode(
-        F.from_json("body", _SEARCH_BODY).getField("products")).alias("p"))
-    offers = prods.select("fetched_at", "p", F.explode("p.stores").alias("s"))
-    out = offers.select(
-        F.col("p.barcode_number").alias("barcode"), F.col("p.title").alias("product_name"),
-        F.col("s.name").alias("retailer"),
-        to_number(F.col("s.price"), strip_commas=True).alias("price"),
-        F.coalesce(blank_to_null(F.col("s.currency")), F.lit("USD")).alias("currency"),
+    entries = pages.select("fetched_at", F.explode(F.from_json(
+        "body", "struct<products:array<map<string,string>>>")["products"]).alias("p"))
+    out = entries.select(
+        F.col("p")["code"].alias("barcode"), F.col("p")["product_name"].alias("product_name"),
+        F.col("p")["stores"].alias("retailer"), to_number(F.col("p")["price"]).alias("price"),
+        F.when(F.map_contains_key("p", F.lit("currency")), F.col("p")["currency"])
+         .otherwise("USD").alias("currency"),
         F.lit(ingest_day).cast("date").alias("date"), "fetched_at")
-    return out.where(blank_to_null(F.col("barcode")).isNotNull() & F.col("price").isNotNull())
+    return out.where("price is not null")

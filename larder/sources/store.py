@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from larder import catalog
 from larder.functions.parsing import utc_wall_clock
+from larder.operators.transforms import sort_observations
 from larder.sources import fs
 
 # Long observation layout shared by all series tables.
@@ -86,13 +87,14 @@ class Store:
 
     # ----------------------------------------------------------------- write
     def write_batches(self, df: DataFrame, now: _dt.datetime | None = None,
-                      find_earlier: bool = False) -> None:
+                      find_earlier: bool = False, sort_by: Sequence[str] = ()) -> None:
         """Append every batch of ``df`` (columns ``table_name`` and ``batch_id``).
 
         Each batch lands whole under the year and month of its greatest
         non-null ``fetched_at``, or of ``now`` when it has none.  With
         ``find_earlier``, which lists the whole raw layer, a batch that is written
-        again stays where it was stored first, so one copy is left.  Payload
+        again stays where it was stored first, so one copy is left.  Files are
+        sorted by ``sort_by``, nulls last, so that filters on it skip row groups.  Payload
         columns named ``year`` or ``month`` are rejected, since partition
         columns would silently replace them.
         """
@@ -125,6 +127,8 @@ class Store:
         out = out.withColumn("__salt", salt).repartition(
             self._write_tasks(), "table_name", "year", "month", "batch_id", "__salt")
         out = out.select(*payload, "table_name", "year", "month", "batch_id")
+        if sort_by:
+            out = sort_observations(out, ["table_name", "year", "month", "batch_id", *sort_by])
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("table_name", "year", "month", "batch_id")
             .parquet(self.raw_root))
@@ -145,7 +149,7 @@ class Store:
                    self.spark.sparkContext.defaultParallelism)
 
     def write_batch(self, df: DataFrame, table: str, batch_id: str,
-                    now: _dt.datetime | None = None) -> None:
+                    now: _dt.datetime | None = None, sort_by: Sequence[str] = ()) -> None:
         """Append one batch of ``table``; the frame may not carry store columns."""
         for reserved in catalog.STORE_COLUMNS:
             if reserved in df.columns:
@@ -153,7 +157,8 @@ class Store:
         if "table_name" in df.columns:
             df = df.drop("table_name")
         self.write_batches(df.withColumn("table_name", F.lit(table))
-                             .withColumn("batch_id", F.lit(batch_id)), now=now, find_earlier=True)
+                             .withColumn("batch_id", F.lit(batch_id)), now=now, find_earlier=True,
+                           sort_by=sort_by)
 
     def write_curated(self, df: DataFrame, table: str | None = None) -> None:
         """Replace the curated snapshot of each table present in ``df``.
