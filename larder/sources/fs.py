@@ -1,4 +1,4 @@
-"""Thin access to the Hadoop file system of the session: listing, and removing own folders."""
+"""Thin access to the Hadoop file system of the session: listing, marking steps as done, removing own folders."""
 
 from __future__ import annotations
 
@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file, with its folders, as a sign that a step is done."""
+    fs, p = _fs(spark, path)
+    fs.create(p, True).close()
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
     fs, p = _fs(spark, path)

@@ -87,13 +87,16 @@ class Store:
 
     # ----------------------------------------------------------------- write
     def write_batches(self, df: DataFrame, now: _dt.datetime | None = None,
-                      find_earlier: bool = False, sort_by: Sequence[str] = ()) -> None:
+                      find_earlier: bool = False, sort_by: Sequence[str] = (),
+                      add: bool = False) -> None:
         """Append every batch of ``df`` (columns ``table_name`` and ``batch_id``).
 
         Each batch lands whole under the year and month of its greatest
         non-null ``fetched_at``, or of ``now`` when it has none.  With
         ``find_earlier``, which lists the whole raw layer, a batch that is written
-        again stays where it was stored first, so one copy is left.  Files are
+        again stays where it was stored first, so one copy is left.  With ``add``,
+        rows join those of the same batch that were written before, for batches
+        that arrive in parts; else they replace them.  Files are
         sorted by ``sort_by``, nulls last, so that filters on it skip row groups.  Payload
         columns named ``year`` or ``month`` are rejected, since partition
         columns would silently replace them.
@@ -129,7 +132,7 @@ class Store:
         out = out.select(*payload, "table_name", "year", "month", "batch_id")
         if sort_by:
             out = sort_observations(out, ["table_name", "year", "month", "batch_id", *sort_by])
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (out.write.mode("append" if add else "overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("table_name", "year", "month", "batch_id")
             .parquet(self.raw_root))
 

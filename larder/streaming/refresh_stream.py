@@ -1,10 +1,13 @@
 """The refresh as a file stream over landed observation batches.
 
 Each micro-batch is appended to the raw layer and folded into the curated
-snapshots of its tables.  Both steps are idempotent (a batch rewrite
-replaces that batch; the newest-wins merge is a maximum), so replaying a
-micro-batch after a restart from the checkpoint changes nothing, and the
-final curated rows equal a full compaction whatever the micro-batch sizes.
+snapshots of its tables.  A landed batch may be split over micro-batches: its
+parts add up in raw.  A mark beside the checkpoint tells which micro-batches
+raw holds, so one that is replayed after a restart isn't appended again; only
+a failure between the append and its mark can leave rows in raw twice, which
+compaction removes.  The newest-wins merge is a maximum, so replays don't change
+it, and the final curated rows equal a full compaction whatever the
+micro-batch sizes.
 No watermark is used: a restated period may reach back through all history,
 and the merge keeps no per-key state in the stream itself.
 """
@@ -15,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from larder.plans.series_store import merge_into_curated
+from larder.sources import fs
 from larder.sources.store import Store
 
 LANDED_SCHEMA = T.StructType([
@@ -27,12 +31,14 @@ LANDED_SCHEMA = T.StructType([
 ])
 
 
-def apply_micro_batch(store: Store, batch: DataFrame) -> None:
-    """Append one micro-batch to raw and merge it into curated."""
+def apply_micro_batch(store: Store, batch: DataFrame, mark: str) -> None:
+    """Append one micro-batch to raw, unless the file ``mark`` says it is there, and merge it into curated."""
     batch = batch.drop("year", "month")
     if batch.isEmpty():
         return
-    store.write_batches(batch)
+    if not fs.exists(store.spark, mark):
+        store.write_batches(batch, add=True)
+        fs.mark(store.spark, mark)
     merge_into_curated(store, batch)
 
 
@@ -46,7 +52,8 @@ def start_refresh_stream(spark: SparkSession, landing: str, store: Store, checkp
     """
     src = (spark.readStream.schema(schema)
            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing))
-    writer = (src.writeStream.foreachBatch(lambda df, _epoch: apply_micro_batch(store, df))
+    writer = (src.writeStream.foreachBatch(
+                  lambda df, number: apply_micro_batch(store, df, f"{checkpoint}-appended/{number}"))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

@@ -4,6 +4,7 @@ import datetime as dt
 
 from larder.plans import feeds, series_store
 from larder.sources.store import Store
+from larder.streaming.refresh_stream import apply_micro_batch, run_refresh_stream
 
 UTC = dt.timezone.utc
 JANUARY, FEBRUARY = dt.datetime(2027, 1, 9, tzinfo=UTC), dt.datetime(2027, 2, 9, tzinfo=UTC)
@@ -36,6 +37,23 @@ def test_two_ingests_in_one_moment_keep_both_batches(spark, tmp_path):
     assert first != second and spark.read.parquet(store.raw_root).count() == 2
 
 
+def test_a_batch_split_over_micro_batches_stays_whole_in_raw(spark, tmp_path):
+    landing, store = str(tmp_path / "landing"), Store(spark, str(tmp_path / "store"))
+    for series in ("a", "b"):  # two files, one micro-batch each
+        spark.createDataFrame([observation(series, 1.0)], OBSERVATION).coalesce(1).write.mode("append").parquet(landing)
+    curated = run_refresh_stream(spark, landing, store, str(tmp_path / "checkpoint"))
+    assert sorted(r["series_id"] for r in curated.collect()) == ["a", "b"]
+    assert sorted(r["series_id"] for r in spark.read.parquet(store.raw_root).collect()) == ["a", "b"]
+
+
+def test_a_replayed_micro_batch_is_appended_once(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "store"))
+    rows = spark.createDataFrame([observation("a", 1.0)], OBSERVATION)
+    for _ in range(2):
+        apply_micro_batch(store, rows, str(tmp_path / "marks" / "0"))
+    assert spark.read.parquet(store.raw_root).count() == 1
+
+
 def write_observations(spark, folder, rows):
     spark.createDataFrame(rows, OBSERVATION).write.parquet(f"{folder}/observations.parquet")
     return str(folder)
