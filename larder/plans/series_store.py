@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 from typing import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -364,12 +365,19 @@ def _local_counts(spark, data_dir) -> DataFrame:
         F.count(F.lit(1)).alias("rows"))
 
 
+def _published(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """Counts of the published snapshot; None only if there has never been one."""
+    try:
+        return read_table(spark, data_dir, "published_snapshot")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def snapshot_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published tables the new snapshot would shrink or drop, with percent change."""
-    try:
-        published = read_table(spark, data_dir, "published_snapshot")
-    except Exception:
-        published = None
+    published = _published(spark, data_dir)
     return reports.snapshot_regressions(published, _local_counts(spark, data_dir))
 
 
@@ -387,10 +395,7 @@ def export_snapshot(spark: SparkSession, data_dir: str, force: bool = False,
     per_table = reports.file_manifest(snap).cache()
     # Metadata only: one row per table.
     totals = per_table.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
-    try:
-        published = read_table(spark, data_dir, "published_snapshot")
-    except Exception:
-        published = None
+    published = _published(spark, data_dir)
     regressions = reports.snapshot_regressions(published, per_table)
     go = totals > 0 and (force or regressions.isEmpty())
     if go:
@@ -516,9 +521,9 @@ def sql(spark: SparkSession, data_dir: str, query: str | None = None,
 # Named cross-table views over the resolved tables: name -> (SQL, base tables).
 ANALYTICS_VIEWS: dict[str, tuple[str, tuple[str, ...]]] = {
     "cpi_vs_fred": (
-        "SELECT c.series_id AS bls_series, f.series_id AS fred_series, c.date, "
-        "c.value AS bls_value, f.value AS fred_value "
-        "FROM bls_cpi c JOIN fred_cpi f ON c.date = f.date",
+        "SELECT date, b.value AS bls_value, f.value AS fred_value "
+        "FROM (SELECT date, avg(value) AS value FROM bls_cpi GROUP BY date) b "
+        "JOIN (SELECT date, avg(value) AS value FROM fred_cpi GROUP BY date) f USING (date)",
         ("bls_cpi", "fred_cpi")),
     "energy_monthly": (
         "SELECT table_name, date_trunc('MONTH', date) AS month, avg(value) AS avg_value, "
