@@ -7,9 +7,9 @@ ranked by distributed prefix doubling.  Equal ranks are intervals of the
 suffix array whose members share a prefix; the first member of an interval in
 corpus order stays, and the lines that the others share with it are deleted.
 
-A run needs ``min_words`` words, and every line of a repeated run lies in a
-shortest prefix of some suffix with that many words, or in one longer by less
-than that.  Ranks are therefore needed for short prefixes only, and the number of
+A run needs ``min_words`` words.  Every line of a repeated run either starts a
+shortest stretch with that many words inside the run, or lies in the shortest one
+that ends where the run ends.  Ranks are therefore needed for short prefixes only, and the number of
 doublings doesn't depend on the length of runs or documents.
 """
 
@@ -71,14 +71,14 @@ def prefix_ranks(lines: DataFrame, depth: int) -> DataFrame:
 
 
 def run_prefixes(lines: DataFrame, min_words: int) -> DataFrame:
-    """Array ``lengths`` per suffix: every n whose first n lines have ``min_words`` words, but not without the first."""
+    """Array ``lengths`` per suffix: every n whose first n lines have ``min_words`` words, but not without the first or the last."""
     ordered = Window.partitionBy("doc", "stretch").orderBy("place")
     ahead = lines.withColumn("_next", F.collect_list("n").over(ordered.rowsBetween(0, min_words - 1)))
     sums = F.aggregate(
         "_next", F.struct(F.lit(0).alias("words"), F.lit(0).alias("n"), F.array().cast("array<int>").alias("lengths")),
         lambda a, w: F.struct(
             (a["words"] + w).alias("words"), (a["n"] + 1).alias("n"),
-            F.when((a["words"] + w >= min_words) & (a["words"] + w - F.col("n") < min_words),
+            F.when((a["words"] + w >= min_words) & (F.least(a["words"], a["words"] + w - F.col("n")) < min_words),
                    F.array_append(a["lengths"], a["n"] + 1)).otherwise(a["lengths"]).alias("lengths")),
         lambda a: a["lengths"])
     return ahead.withColumn("lengths", sums).drop("_next")

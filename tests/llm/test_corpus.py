@@ -60,15 +60,13 @@ def test_similar_documents_match_brute_force(docs, texts, width, percent):
 
 
 def lines_left(texts, min_words):
-    """Non-empty lines of each text after deleting later copies, by plain comparison."""
+    """Non-empty lines of each text after deleting later copies of runs of any length, by plain comparison."""
     first, out = {}, []
     for doc, text in enumerate(texts):
         lines = [x for x in (text or "").split("\n") if x.strip()]
         sizes, dead = [len(x.split()) for x in lines], set()
         for start in range(len(lines)):
             for end in range(start + 1, len(lines) + 1):
-                if sum(sizes[start + 1:end]) >= min_words:
-                    break
                 if sum(sizes[start:end]) >= min_words:
                     at = first.setdefault(tuple(lines[start:end]), (doc, start))
                     if at != (doc, start):
@@ -84,6 +82,14 @@ def test_line_dedup_matches_brute_force(docs, texts):
     assert got[0] is None and got[1] == ""
 
 
+def test_every_line_of_a_repeated_run_goes(spark):
+    rng = random.Random(3)
+    run = [sentence(rng, n) for n in (40, 5, 60, 3)]
+    rows = [(1, "\n".join(run)), (2, "\n".join(["new line", *run, "other line"])), (3, "\n".join(run))]
+    got = {r["doc_id"]: r["text"] for r in line_dedup.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: rows[0][1], 2: "new line\nother line", 3: ""}
+
+
 def test_decontamination_matches_brute_force(spark, docs, texts):
     quoted = " ".join(re.findall(r"\w+", texts[8])[5:18])
     items = [("a", quoted.upper()), ("b", "a, B!"), ("c", None), ("d", "..."), ("e", sentence(random.Random(1), 12)), ("b", "a b")]
