@@ -2,9 +2,9 @@
 
 Plain encoding merges the best adjacent pair of a word until none is left.
 With dropout, each candidate merge is skipped when a keyed hash of the seed,
-the word's sample number, the place and the merged piece falls below the
-rate.  The same text thus gets varied but reproducible segmentations, all of
-which decode to it exactly.
+the document, the word's place in it, the place in the word and the merged piece
+falls below the rate.  Every occurrence of a word thus draws its own segmentation,
+which is reproducible and decodes to the text exactly.
 """
 
 from __future__ import annotations
@@ -25,10 +25,12 @@ VOCABULARY = "piece_bpe_32k.model"
 #: A word with the spaces before it; no piece holds a space after another character.
 UNIT = re.compile(r" *[^ ]+| +")
 SPACE = "▁"
-#: Different segmentations that a word may get under one seed.
-SAMPLES = 4
+#: Words that occur so often at once are merged only once for all occurrences that skip the same merges.
+FREQUENT = 8
 #: Units of up to so many symbols are merged together as a matrix, longer ones one by one.
 MATRIX_WIDTH = 32
+#: Units merged at once, few enough to stay in a processor's cache.
+MATRIX_ROWS = 1 << 14
 #: Characters encoded at once, which bounds a worker's memory.
 CHUNK = 1 << 22
 NONE = np.int32(2**31 - 1)
@@ -66,6 +68,8 @@ class PieceModel:
         # Best pieces first; rank orders merges and leads back to the piece.
         self.piece_of_rank = np.array(sorted(plain, key=lambda i: (-sp.get_score(i), i)), np.int32)
         rank = {int(i): r for r, i in enumerate(self.piece_of_rank)}
+        self.merged = {piece: rank[i] for piece, i in ids.items() if len(piece) > 1}
+        self.longest = max(map(len, self.merged), default=0)
         pairs = {}
         for piece, i in ids.items():
             for cut in range(1, len(piece)):
@@ -82,6 +86,12 @@ class PieceModel:
         at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
         return np.where((self.pair_keys[at] == keys) & (left >= 0) & (right >= 0), self.pair_ranks[at], NONE)
 
+    def possible_merges(self, word: str) -> list[tuple[int, int]]:
+        """Place and rank of every piece that merges within a word of known characters may form."""
+        word, n, rank = word.replace(" ", SPACE), len(word), self.merged.get
+        return [(i, r) for i in range(n - 1) for j in range(i + 2, min(n, i + self.longest) + 1)
+                if (r := rank(word[i:j])) is not None]
+
     def symbols(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Starting pieces of all words in a row, and how many each word has.
 
@@ -98,12 +108,47 @@ class PieceModel:
         return spread, np.diff(ends, prepend=0)
 
 
+def skipped(keys: np.ndarray, places: np.ndarray, ranks: np.ndarray, rate: float) -> np.ndarray:
+    """Whether dropout at a rate below 1 skips the merges."""
+    drawn = mix(keys ^ mix(places.astype(np.uint64) * np.uint64(1 << 32) + ranks.astype(np.uint64)))
+    return drawn < np.uint64(int(rate * 2**64))
+
+
 def kept(ranks: np.ndarray, keys: np.ndarray, places: np.ndarray, rate: float) -> np.ndarray:
     """The candidate merges with those taken out that dropout skips."""
     if not rate:
         return ranks
-    drawn = mix(keys ^ mix(places.astype(np.uint64) * np.uint64(1 << 32) + ranks.astype(np.uint64)))
-    return np.where(drawn < np.uint64(int(rate * 2**64)), NONE, ranks) if rate < 1 else np.full_like(ranks, NONE)
+    return np.where(skipped(keys, places, ranks, rate), NONE, ranks) if rate < 1 else np.full_like(ranks, NONE)
+
+
+def equal_forms(model: PieceModel, words: list[str], lengths: np.ndarray, codes: np.ndarray, keys: np.ndarray,
+                rate: float) -> tuple[np.ndarray, np.ndarray]:
+    """One occurrence for each group that is segmented alike, and the group of every occurrence.
+
+    The word and the merges that are skipped in it settle a segmentation.  ``codes``
+    and ``keys`` have the word and the key of each occurrence.
+    """
+    groups = codes
+    if 0 < rate < 1:
+        bits = 62 - (len(words) + len(codes)).bit_length()
+        sizes, begin, merges = np.full(len(words), -1), np.zeros(len(words), np.int64), []
+        for w in np.flatnonzero((np.bincount(codes) >= FREQUENT) & (lengths <= MATRIX_WIDTH)).tolist():
+            if lengths[w] == len(words[w]) and len(found := model.possible_merges(words[w])) <= bits:
+                sizes[w], begin[w] = len(found), len(merges)
+                merges += found
+        places, ranks = np.array(merges, np.int64).reshape(-1, 2).T
+        alone = sizes[codes] < 0
+        groups = np.where(alone, len(words) + np.arange(len(codes)), codes) << bits
+        rows, i = np.flatnonzero(sizes[codes] > 0), 0
+        while len(rows):
+            at = begin[codes[rows]] + i
+            groups[rows] |= skipped(keys[rows], places[at], ranks[at], rate).astype(np.int64) << i
+            i += 1
+            rows = rows[sizes[codes[rows]] > i]
+    found, which = np.unique(groups, return_inverse=True)
+    one = np.empty(len(found), np.int64)
+    one[which] = np.arange(len(which))
+    return one, which
 
 
 def merge_matrix(model: PieceModel, ids: np.ndarray, keys: np.ndarray, rate: float) -> np.ndarray:
@@ -166,7 +211,7 @@ def merge_long(model: PieceModel, ids: np.ndarray, key: np.uint64, rate: float)
 
 
 def encode_batch(model: PieceModel, texts: list[str], keys: np.ndarray, rate: float, seed: int) -> list[np.ndarray]:
-    """Piece ids of each text; a text's key chooses the sample that each of its words gets."""
+    """Piece ids of each text; seed, the text's key and a word's place choose the merges skipped there."""
     units = [UNIT.findall(f" {t}") if t else [] for t in texts]
     sizes = np.array([len(u) for u in units])
     number_of: dict[str, int] = {}
@@ -175,11 +220,10 @@ def encode_batch(model: PieceModel, texts: list[str], keys: np.ndarray, rate: fl
     if not words:
         return [np.empty(0, np.int32) for _ in texts]
     places = np.arange(sizes.sum()) - np.repeat(sizes.cumsum() - sizes, sizes)
-    sample = mix(np.repeat(keys, sizes) + places.astype(np.uint64)) % np.uint64(SAMPLES if rate else 1)
-    forms, which = np.unique(codes * SAMPLES + sample.astype(np.int64), return_inverse=True)
-    word, number = forms // SAMPLES, forms % SAMPLES
-    form_keys = mix(np.uint64(seed) + mix(number.astype(np.uint64) + np.uint64(1)) + word_hashes(words)[word])
+    draws = mix(np.uint64(seed) + mix(np.repeat(keys, sizes) + places.astype(np.uint64)))
     start, lengths = model.symbols(words)
+    forms, which = equal_forms(model, words, lengths, codes, draws, rate)
+    word, form_keys = codes[forms], draws[forms]
     begin, lengths = (lengths.cumsum() - lengths)[word], lengths[word]
     counts, offset, flat = np.zeros(len(forms), np.int64), np.zeros(len(forms), np.int64), [np.empty(0, np.int32)]
     held, width = 0, 1
@@ -190,8 +234,8 @@ def encode_batch(model: PieceModel, texts: list[str], keys: np.ndarray, rate: fl
         return held + len(ids)
 
     while width <= MATRIX_WIDTH:
-        rows = np.flatnonzero((lengths <= width) & (lengths > width // 2))
-        if len(rows):
+        every = np.flatnonzero((lengths <= width) & (lengths > width // 2))
+        for rows in np.split(every, range(MATRIX_ROWS, len(every), MATRIX_ROWS)) if len(every) else []:
             inside = np.arange(width) < lengths[rows, None]
             ids = np.where(inside, start[np.minimum(begin[rows, None] + np.arange(width), len(start) - 1)], -1)
             ids = merge_matrix(model, ids, form_keys[rows], rate)
@@ -208,11 +252,6 @@ def encode_batch(model: PieceModel, texts: list[str], keys: np.ndarray, rate: fl
     return [ids[a:b] for a, b in zip([0, *cuts[:-1]], cuts, strict=True)]
 
 
-def word_hashes(words: list[str]) -> np.ndarray:
-    """Hashes of words that are the same in every process."""
-    return pd.util.hash_array(np.array([*words, None], object)[:-1], categorize=False)
-
-
 def decode(model: PieceModel, ids: np.ndarray) -> str:
     """The text that was encoded: the pieces' bytes without the space put before it."""
     return b"".join([model.bytes_of[i] for i in ids.tolist()])[1:].decode("utf-8", "surrogatepass")

@@ -114,6 +114,19 @@ def test_subwords_are_the_same_in_any_partition(spark, odd):
     assert all(r["lossless"] for i, r in run[0].items() if i)
 
 
+def test_every_occurrence_of_a_word_draws_its_own_segmentation(pieces, monkeypatch):
+    model, text = subword.PieceModel(pieces), " ".join(["international"] * 2000 + ["of é𝔘"] * 20)
+    keys = np.arange(3, dtype=np.uint64)
+    got = [ids.tolist() for ids in subword.encode_batch(model, [text] * 3, keys, 0.3, 1)]
+    forms = set()
+    for ids in got:
+        ends = np.flatnonzero([model.bytes_of[i].startswith(b" ") for i in ids])
+        forms |= {tuple(ids[a:b]) for a, b in zip(ends[:2000], ends[1:2001], strict=True)}
+    assert len(forms) > 20
+    monkeypatch.setattr(subword, "FREQUENT", 10**9)
+    assert got == [ids.tolist() for ids in subword.encode_batch(model, [text] * 3, keys, 0.3, 1)]
+
+
 def test_token_counts_stitch_blocks(spark, odd, tmp_path):
     import base64
 
