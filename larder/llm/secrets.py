@@ -102,8 +102,8 @@ def scan_documents(docs: DataFrame, ledger: str, key: str = "doc_id", text: str
     first = held.where("blob is not null").groupBy("blob").agg(F.min(key).alias(key))
     seen = read_ledger(spark, f"{at}/seen", "blob binary")
     unseen = first.join(seen, "blob", "left_anti")
-    # A key may be repeated with another text, so the hash is compared as well.
-    texts = held.join(unseen, [key, "blob"], "left_semi").select("blob", "text")
+    # A key may be repeated, with another text or the same, so the hash is compared as well and one row kept.
+    texts = held.join(unseen, [key, "blob"], "left_semi").dropDuplicates([key, "blob"]).select("blob", "text")
     find_secrets(texts, rules).write.mode("append").parquet(f"{at}/findings")
     unseen.select("blob").write.mode("append").parquet(f"{at}/seen")
     findings = read_ledger(spark, f"{at}/findings", FINDINGS).groupBy("blob").agg(F.first("spans").alias("spans"))

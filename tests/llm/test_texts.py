@@ -67,6 +67,12 @@ def test_secrets_match_patterns_and_ledger_scans_once(spark, tmp_path):
     assert again.where("size(spans) > 0").count() == 4 and spark.read.parquet(seen).count() == 5
 
 
+def test_secrets_of_an_exactly_repeated_row_count_once(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "a token: abcdef1 and token: abcdef2")] * 3, "doc_id long, text string")
+    got = [[(s["start"], s["end"]) for s in r["spans"]] for r in secrets.scan_documents(docs, str(tmp_path / "ledger")).collect()]
+    assert got == [[(2, 16), (21, 35)]] * 3
+
+
 def test_strict_personal_data():
     text = "é me@a.b.com, 10.0.0.256 1.2.3.4; 4111 1111 1111 1111 or 4111 1111 1111 1112, +1 (743) 555-3824."
     assert pii.joined(pii.strict_spans(text)) == "email:2:12,ip:25:32,card:34:53,phone:78:95"
