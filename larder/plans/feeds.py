@@ -628,7 +628,7 @@ def bls_flatfile_rows(lines: DataFrame, catalog: DataFrame,
     date = F.when(p.rlike(r"^M\d{2}$"), period_code_to_date(F.col("year"), p, True))
     when = fetched_at or _dt.datetime.now(_dt.timezone.utc)
     out = r.select("series_id", "item", "unit", date.alias("date"),
-                   to_number(F.col("value_text")).alias("price"),
+                   to_number(F.col("value_text"), strip_commas=True).alias("price"),
                    F.lit(when).cast("timestamp").alias("fetched_at"))
     return out.where(F.col("date").isNotNull() & F.col("price").isNotNull())
 
