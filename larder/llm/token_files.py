@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -29,8 +30,14 @@ VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 END_OF_DOCUMENT = 50_256
 #: Tokens that one task reads at once.
 BLOCK_TOKENS = 1 << 22
-#: Longest stretch of text handed to the tokenizer, whose split pattern may backtrack; cut at a line end if there is one.
+#: Characters after which a text is cut at the next place that allows it, which bounds a worker's memory.
 STRETCH = 1 << 18
+#: White space as the split pattern knows it, which doesn't count the separators that Python adds.
+SPACE = r"[^\S\x1c-\x1f]"
+#: Where the split pattern always ends a piece: before white space that follows another character.
+PIECE_END = re.compile(rf"(?<=\S)(?={SPACE})")
+#: White space so long that the split pattern would run out of stack.
+GAP = re.compile(rf"(?<!{SPACE}){SPACE}{{{STRETCH},}}")
 TOKEN = np.dtype("<u2")
 
 
@@ -41,12 +48,22 @@ def file_system(path: str):
     return fs.FileSystem.from_uri(path) if ":" in path else (fs.LocalFileSystem(), path)
 
 
-def stretches(text: str) -> Iterator[str]:
-    while len(text) > STRETCH:
-        cut = text.rfind("\n", 1, STRETCH) if "\n" in text[1:STRETCH] else STRETCH
-        yield text[:cut]
-        text = text[cut:]
-    yield text
+def stretches(text: str) -> Iterator[tuple[str, bool]]:
+    """Parts whose tokens in a row are those of the text, and whether the part is one piece of the split pattern."""
+    start, size = 0, len(text)
+    while size - start > STRETCH:
+        gap = GAP.search(text, start)
+        stop = gap.start() if gap else size
+        while stop - start > STRETCH and (cut := PIECE_END.search(text, start + STRETCH, stop)):
+            yield text[start:cut.start()], False
+            start = cut.start()
+        yield text[start:stop], False
+        start = stop
+        if gap:
+            # The last space goes with what follows.
+            start = gap.end() - (gap.end() < size)
+            yield text[stop:start], True
+    yield text[start:], False
 
 
 def write_token_files(docs: DataFrame, folder: str, vocabulary: str, key: str = "doc_id", text: str = "text",
@@ -66,14 +83,14 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, key: str =
         import tiktoken
 
         merges = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
-        encoding = tiktoken.Encoding("flat", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={})
+        by_pieces, as_one = [tiktoken.Encoding("flat", pat_str=p, mergeable_ranks=merges, special_tokens={}) for p in (SPLIT_PATTERN, "(?s:.+)")]
         path, ordinal, out = f"{folder}/{uuid.uuid4().hex}.bin", 0, None
         fs, at = file_system(path)
         for batch in batches:
             out = out or fs.open_output_stream(at, buffer_size=1 << 20)
             for text in batch["_text"]:
-                for part in stretches(text or ""):
-                    out.write(np.array(encoding.encode_ordinary(part), TOKEN).tobytes())
+                for part, single in stretches(text or ""):
+                    out.write(np.array((as_one if single else by_pieces).encode_ordinary(part), TOKEN).tobytes())
                 out.write(np.array([end_of_document], TOKEN).tobytes())
             yield pd.DataFrame({"path": path, "ordinal": range(ordinal, ordinal + len(batch)), key: batch[key]})
             ordinal += len(batch)

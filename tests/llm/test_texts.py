@@ -149,6 +149,23 @@ def test_token_counts_stitch_blocks(spark, odd, tmp_path):
         assert got == {i: len(plain.encode_ordinary(t or "")) for i, t in enumerate([*ODD, ODD[-1]])}
 
 
+def test_tokens_of_long_texts_do_not_depend_on_cuts():
+    import base64
+
+    import tiktoken
+
+    with open(vocabulary(token_files.VOCABULARY), "rb") as f:
+        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, f)}
+    by_pieces, as_one = [tiktoken.Encoding("t", pat_str=p, mergeable_ranks=ranks, special_tokens={}) for p in (token_files.SPLIT_PATTERN, "(?s:.+)")]
+    words = "internationalization" * 20_000
+    long = [words, f"{words} {words}", "one two \n three\x1c \x1cfour  " * 20_000, "a" + " \n" * 200_000 + "b c", " " * 300_000, "a " * 200_000 + " " * 300_000]
+    for text in long:
+        parts = list(token_files.stretches(text))
+        assert "".join(p for p, _ in parts) == text
+        assert [i for p, single in parts for i in (as_one if single else by_pieces).encode_ordinary(p)] == by_pieces.encode_ordinary(text)
+    assert max(len(p) for p, _ in token_files.stretches(long[2])) < token_files.STRETCH + 100
+
+
 def test_open_last_document_counts(spark, tmp_path):
     end = token_files.END_OF_DOCUMENT
     np.array([end, 1, 2, end, 3], "<u2").tofile(tmp_path / "open.bin")
