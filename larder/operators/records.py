@@ -213,12 +213,19 @@ def trade_rows(records: DataFrame, source: str) -> DataFrame:
     """Trade file rows with normalised headers, a month date and a source; exact repeats drop.
 
     Every input column is kept (renamed lower-case, spaces to '_' and '/'
-    to '_per_'); the date is the first of the row's year and month.
+    to '_per_').  The date is read from text such as 'Jan 2024' in the first
+    column whose name holds date, else month, period or time, or else from
+    numbers in the columns year and month.  Rows without a date drop, unless
+    the file has no such column.
     """
     from larder.operators.transforms import normalize_headers
     rows = normalize_headers(records, style="trade")
-    rows = rows.withColumn("date", safe_make_date(to_int(F.col("year")),
-                                                  to_int(F.col("month"))))
+    dated = [c for part in ("date", "month", "period", "time") for c in rows.columns if part in c]
+    if dated:
+        date = F.try_to_date(F.initcap(F.trim(F.col(f"`{dated[0]}`").cast("string"))), "MMM yyyy")
+        if {"year", "month"} <= set(rows.columns):
+            date = F.coalesce(date, safe_make_date(to_int(F.col("year")), to_int(F.col("month"))))
+        rows = rows.withColumn("date", date).where("date is not null")
     return rows.withColumn("source", F.lit(source)).dropDuplicates()
 
 

@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from larder.operators import sheets
+from larder.operators import records, sheets
 from larder.plans import feeds
 from larder.sources import cubes, landed
 
@@ -115,6 +115,15 @@ def test_padded_flat_file_prices_with_thousands_commas(spark):
     assert [tuple(r) for r in rows] == [("S1", dt.date(2024, 2, 1), 1234.5)]
 
 
+def test_trade_files_are_dated_by_text_or_by_numbers(spark):
+    text = spark.createDataFrame([("Jan 2024", "x", 1), ("Jan 2024", "x", 1), ("total", "y", 2)], "`Time Period` string, Item string, Year int")
+    numbers = spark.createDataFrame([(2024, 1)], "Year int, Month int")
+    plain = spark.createDataFrame([("x",)], "Item string")
+    assert [r["date"] for r in records.trade_rows(text, "t").collect()] == [dt.date(2024, 1, 1)]
+    assert [r["date"] for r in records.trade_rows(numbers, "t").collect()] == [dt.date(2024, 1, 1)]
+    assert [tuple(r) for r in records.trade_rows(plain, "t").collect()] == [("x", "t")]
+
+
 def test_month_label_melt_keeps_only_filled_month_columns(spark):
     sheet = spark.createDataFrame(
         [("Apples", "Fresh", "1,234.5", None, "x"), ("Pears", None, "", "2", "y")],
