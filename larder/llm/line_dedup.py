@@ -18,14 +18,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larder.llm.tables import WORD_GAP, read_table, settle
+from larder.llm.tables import GAP_CHARACTERS, WORD_GAP, lookup, read_table, settle
 
 #: Words that a repeated run must have to be deleted.
 MIN_WORDS = 50
 
 
 def count_words(line: Column) -> Column:
-    return F.when(line.rlike(r"[^\x20\x09-\x0D]"), F.size(F.split(F.trim(line), WORD_GAP))).otherwise(0)
+    return F.when(line.rlike(r"[^\x20\x09-\x0D]"), F.size(F.split(F.btrim(line, F.lit(GAP_CHARACTERS)), WORD_GAP))).otherwise(0)
 
 
 def line_table(docs: DataFrame) -> DataFrame:
@@ -122,7 +122,7 @@ def dedup_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min_wo
     left = F.transform(F.array_except(F.sequence(F.lit(0), F.size(every) - 1), F.col("_dead")), lambda i: F.get(every, i))
     worded = F.exists(left, lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     cleaned = F.when(F.col("_dead").isNull(), F.col(text)).when(worded, F.array_join(left, "\n")).otherwise("")
-    joined = held.join(settle(dead, "removed-lines").withColumnRenamed("doc", "_doc"), "_doc", "left")
+    joined = held.join(lookup(settle(dead.withColumnRenamed("doc", "_doc"), "removed-lines"), 64 + 8 * F.size("_dead")), "_doc", "left")
     return joined.select(*[cleaned.alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns if c != "n_removed"],
                          F.coalesce(F.size("_dead"), F.lit(0)).alias("n_removed"))
 

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 #: Space and the control characters from tab to carriage return: what separates words.
 WORD_GAP = r"[\x20\x09-\x0D]+"
+GAP_CHARACTERS = " \t\n\x0b\x0c\r"
+#: Bytes up to which a looked-up table goes to all workers whole.
+LOOKUP_BYTES = 32 << 20
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -19,6 +22,12 @@ def words_of(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), WORD_GAP), lambda w: w != "")
 
 
+def lookup(df: DataFrame, row_bytes: Column) -> DataFrame:
+    """``df`` for a join with a far larger table: broadcast if its rows are measured to fit, else shuffled as usual."""
+    size = df.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(df) if size <= LOOKUP_BYTES else df
+
+
 def settle(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written to the cluster's shared scratch folder and read back.
 
