@@ -12,13 +12,12 @@ from __future__ import annotations
 import heapq
 import os
 import re
-from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.llm.stretches import append_columns
 from larder.llm.tables import read_table
 
 VOCABULARY = "piece_bpe_32k.model"
@@ -31,8 +30,8 @@ FREQUENT = 8
 MATRIX_WIDTH = 32
 #: Units merged at once, few enough to stay in a processor's cache.
 MATRIX_ROWS = 1 << 14
-#: Characters encoded at once, which bounds a worker's memory.
-CHUNK = 1 << 22
+#: Bytes of text encoded at once, which bounds a worker's memory.
+STRETCH = 1 << 20
 NONE = np.int32(2**31 - 1)
 
 
@@ -257,17 +256,6 @@ def decode(model: PieceModel, ids: np.ndarray) -> str:
     return b"".join([model.bytes_of[i] for i in ids.tolist()])[1:].decode("utf-8", "surrogatepass")
 
 
-def sections(texts: list[str]) -> Iterator[slice]:
-    """Slices of the list with at most ``CHUNK`` characters, or a single text."""
-    start, held = 0, 0
-    for i, t in enumerate(texts):
-        if held and held + len(t) > CHUNK:
-            yield slice(start, i)
-            start, held = i, 0
-        held += len(t)
-    yield slice(start, len(texts))
-
-
 def encode(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "text", rate: float = 0.1,
            seed: int = 0) -> DataFrame:
     """One row per document: key, ``pieces`` (ids), ``n_pieces``, ``lossless``.
@@ -280,20 +268,19 @@ def encode(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "t
     with open(vocabulary, "rb") as f:
         serialized = f.read()
 
-    @F.pandas_udf("pieces array<int>, n_pieces int, lossless boolean")
-    def run(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        model = PieceModel(serialized)
-        for keys, texts in batches:
-            whole, numbers, pieces = texts.fillna("").tolist(), keys.to_numpy().astype(np.uint64), []
-            for part in sections(whole):
-                pieces += encode_batch(model, whole[part], mix(numbers[part] + np.uint64(seed)), rate, seed)
-            null = texts.isna().to_numpy()
-            yield pd.DataFrame({
-                "pieces": [None if gone else p for p, gone in zip(pieces, null, strict=True)],
-                "n_pieces": [None if gone else len(p) for p, gone in zip(pieces, null, strict=True)],
-                "lossless": [None if gone else decode(model, p) == t for p, t, gone in zip(pieces, whole, null, strict=True)]})
-
-    return docs.select(F.col(key), run(F.xxhash64(key), F.col(text)).alias("_e")).select(key, "_e.*")
+    models = []  # one for each worker, made there
+
+    def compute(texts: list, keys: list) -> list[list]:
+        if not models:
+            models.append(PieceModel(serialized))
+        whole = [(t or b"").decode("utf-8", "surrogatepass") for t in texts]
+        pieces = encode_batch(models[0], whole, mix(np.array(keys, np.int64).astype(np.uint64) + np.uint64(seed)), rate, seed)
+        same = [decode(models[0], p) == t for p, t in zip(pieces, whole, strict=True)]
+        found = [(None, None, None) if t is None else (p, len(p), s) for t, p, s in zip(texts, pieces, same, strict=True)]
+        return [list(x) for x in zip(*found, strict=True)]
+
+    return append_columns(docs.select(key, text), F.col(text), [F.xxhash64(key)], "pieces array<int>, n_pieces int, lossless boolean",
+                          compute, STRETCH).select(key, "pieces", "n_pieces", "lossless")
 
 
 def encode_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
