@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.components import connected
-from larder.llm.tables import read_table, settle
+from larder.llm.tables import lookup, read_table, settle
 
 #: Coordinates by which leaves and points are bounded.
 GROUPS = 64
@@ -229,9 +229,9 @@ def join_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", width
     points = settle(held.mapInPandas(describe(width, percent), f"doc {kind}, n long, a long, b long, boxes array<long>"), "points")
     sets = settle(points.where("n > 0").groupBy("n", "a", "b").agg(F.min("doc").alias("first")), "shingle-sets")
     distinct = points.join(sets.select(F.col("first").alias("doc"), "n", "a", "b"), ["doc", "n", "a", "b"], "left_semi")
-    near = held.join(settle(upper_boxes(distinct), "areas"), "doc")
-    leaves = settle(pack_leaves(near.mapInPandas(
-        read_points(width), f"area {kind}, doc {kind}, counts array<int>, members array<long>")), "leaves")
+    near = held.join(lookup(settle(upper_boxes(distinct), "areas"), F.lit(64)), "doc")
+    sized = settle(near.mapInPandas(read_points(width), f"area {kind}, doc {kind}, counts array<int>, members array<long>"), "near-points")
+    leaves = settle(pack_leaves(sized), "leaves")
     pairs = leaf_pairs(leaves, percent)
     sides = pairs.select("left", "right", F.explode(F.array_distinct(F.array("left", "right"))).alias("leaf"))
     work = leaves.join(sides, "leaf").select(
