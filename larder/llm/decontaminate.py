@@ -32,9 +32,13 @@ def count_words(words: Column) -> Column:
             - F.when((F.size(words) > 1) & (F.element_at(words, -1) == ""), 1).otherwise(0))
 
 
+def fold(text: Column) -> Column:
+    """The text with A-Z lower-cased; other scripts stay, as their lower case may depend on what follows."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def plain(words: Column) -> Column:
-    """The words with A-Z lower-cased, as they are compared in the end."""
-    return F.transform(words, lambda w: F.translate(w, string.ascii_uppercase, string.ascii_lowercase))
+    return F.transform(words, fold)
 
 
 def phrases_of(items: DataFrame, item: str, text: str, window: int) -> DataFrame:
@@ -46,14 +50,14 @@ def phrases_of(items: DataFrame, item: str, text: str, window: int) -> DataFrame
 
 
 def index_terms(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """Postings (term, doc, place) of the given terms over whole texts; terms ignore all case."""
-    placed = docs.select("doc", F.posexplode(cut(F.lower("text"))).alias("place", "term"))
+    """Postings (term, doc, place) of the given terms over whole texts."""
+    placed = docs.select("doc", F.posexplode(cut(fold(F.col("text")))).alias("place", "term"))
     return placed.join(terms, "term")
 
 
 def choose_probes(phrases: DataFrame, docs: DataFrame, probes: int) -> DataFrame:
-    """(phrase, term, offset, bit, all_bits): the rarest words of each phrase, by their count over all documents."""
-    placed = phrases.select("phrase", F.posexplode(F.transform("terms", F.lower)).alias("offset", "term")).distinct()
+    """(phrase, term, offset, bit, all_bits): the rarest different words of each phrase, by their count over all documents."""
+    placed = phrases.select("phrase", F.posexplode("terms").alias("offset", "term")).groupBy("phrase", "term").agg(F.min("offset").alias("offset"))
     terms = settle(placed.select("term").distinct(), "benchmark-terms")
     counts = index_terms(docs, terms).groupBy("term").agg(F.count("*").alias("count"))
     rank = Window.partitionBy("phrase").orderBy(F.coalesce("count", F.lit(0)), "offset")

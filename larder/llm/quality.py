@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm.tables import WORD_GAP, read_table, words_of
+from larder.llm.tables import GAP_CHARACTERS, WORD_GAP, read_table, words_of
 
 #: Phrases of notices and page furniture.
 BOILERPLATE = (
@@ -34,7 +34,7 @@ def judged_lines(text: Column, max_noisy: int, max_stutter: int) -> Column:
     def measure(line: Column) -> Column:
         return F.struct(
             F.xxhash64(line).alias("h"),
-            F.when(line.rlike(WORD), F.size(F.split(F.trim(line), WORD_GAP))).otherwise(0).alias("n"),
+            F.when(line.rlike(WORD), F.size(F.split(F.btrim(line, F.lit(GAP_CHARACTERS)), WORD_GAP))).otherwise(0).alias("n"),
             F.regexp_count(line, F.lit(NOISY_WORD)).alias("noisy"),
             F.regexp_count(line, F.lit(STUTTER)).alias("stutter"),
             line.rlike(PHRASE).alias("phrase"))

@@ -108,6 +108,21 @@ def test_decontamination_matches_brute_force(spark, docs, texts):
         assert found <= set(got[i]["near_items"])
 
 
+def test_only_latin_capitals_are_folded_and_one_word_is_not_two(spark):
+    docs = spark.createDataFrame([(1, "x \u0391\u03a3.\u0391 y"), (2, "a lone echo here")], "doc_id long, text string")
+    items = spark.createDataFrame([("greek", "\u0391\u03a3 \u0391"), ("twice", "echo echo")], "item_id string, text string")
+    got = {r["doc_id"]: r for r in decontaminate.find_overlap(docs, items).collect()}
+    assert (got[1]["items"], got[1]["n_hit"]) == (["greek"], 2)
+    assert got[2]["items"] == []
+
+
+def test_tabs_and_carriage_returns_are_no_words(spark):
+    lines = "\tone two\r\n" * 2  # 2 words a line, 4 with the gaps at its ends
+    docs = spark.createDataFrame([(1, lines), (2, lines)], "doc_id long, text string")
+    assert line_dedup.dedup_lines(docs, min_words=5).where("n_removed > 0").count() == 0
+    assert line_dedup.dedup_lines(docs, min_words=4).where("n_removed = 2").count() == 1
+
+
 def test_components_of_a_path_a_star_and_a_loop(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 140)] + [(200, 200)]
     got = {r["node"]: r["component"] for r in components.connected(spark.createDataFrame(links, "x long, y long")).collect()}

@@ -184,5 +184,16 @@ def test_languages_of_held_out_texts(spark, data_root, odd):
     assert language_id.train(docs.limit(0))[0] == []
 
 
+def test_every_label_is_learned_and_numbers_are_no_letters(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "FETCHED", 70)
+    # Made-up languages, each with letters of its own; the last one has a single text.
+    texts = [(f"x{i:03}", " ".join(chr(0x4E00 + 7 * i + k % 7) * 3 for k in range(30))) for i in range(300)]
+    labelled = spark.createDataFrame(texts + texts[:-1], "lang string, text string")
+    languages, matrix = language_id.train(labelled)
+    assert languages == [name for name, _ in texts]
+    got = language_id.identify(spark.createDataFrame([*texts, ("und", "\u00bd \u00b2"), ("und", "12 _")], "lang string, text string"), languages, matrix)
+    assert got.where("lang != lang_pred").count() == 0
+
+
 def test_digest_of_no_spans_is_that_of_the_empty_string():
     assert hashlib.sha256(pii.joined([]).encode()).hexdigest().startswith("e3b0c442")
