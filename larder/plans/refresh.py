@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import datetime as _dt
 from typing import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,25 +23,6 @@ from larder.plans.series_store import (
 from larder.sources.store import Store
 
 
-def batch_listing(store: Store) -> dict[str, list[str]]:
-    """Batch ids per table from the raw layer's file listing (no data read)."""
-    out: dict[str, set[str]] = {}
-    try:
-        files = store.spark.read.parquet(store.raw_root).inputFiles()
-    except Exception:
-        return {}
-    for f in files:
-        table = batch = None
-        for part in f.split("/"):
-            if part.startswith("table_name="):
-                table = unquote(part.split("=", 1)[1])
-            elif part.startswith("batch_id="):
-                batch = unquote(part.split("=", 1)[1])
-        if table and batch:
-            out.setdefault(table, set()).add(batch)
-    return {t: sorted(ids) for t, ids in out.items()}
-
-
 def _pick(raw: DataFrame, picks: dict[str, str]) -> DataFrame:
     cond = None
     for t, b in picks.items():
@@ -58,11 +38,11 @@ def validate_newest(store: Store, tables: Sequence[str], as_of: _dt.datetime = A
     Only the two newest batch folders of each table are read.
     """
     spark = store.spark
-    listing = batch_listing(store)
+    listing = store.newest_batches(2)
     raw = spark.read.parquet(store.raw_root).withColumn(
         "batch_id", F.col("batch_id").cast("string"))
-    newest = _pick(raw, {t: ids[-1] for t, ids in listing.items() if t in tables})
-    prev = _pick(raw, {t: ids[-2] for t, ids in listing.items()
+    newest = _pick(raw, {t: ids[0] for t, ids in listing.items() if t in tables})
+    prev = _pick(raw, {t: ids[1] for t, ids in listing.items()
                        if t in tables and len(ids) > 1})
     prev_counts = prev.groupBy("table_name").agg(F.count(F.lit(1)).alias("prev_rows"))
     opts = quality.CheckOptions(as_of=as_of, freshness=False, store_layout=True)

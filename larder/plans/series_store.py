@@ -428,11 +428,7 @@ def write_raw(spark: SparkSession, data_dir: str, store: Store | None = None,
     store = store or new_store(spark, "raw")
     obs = observations(spark, data_dir).drop("year", "month")
     store.write_batches(obs, now=now)
-    raw = spark.read.parquet(store.raw_root)
-    return (raw.groupBy("batch_id", "table_name", "year", "month")
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.col("batch_id").cast("string"), "table_name",
-                    F.col("year").cast("int"), F.col("month").cast("int"), "rows"))
+    return store.batches().select("batch_id", "table_name", "year", "month", "rows")
 
 
 def scan_store(store: Store) -> DataFrame:

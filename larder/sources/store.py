@@ -2,6 +2,7 @@
 
 Layout under ``root``::
 
+    ledger/part-*.parquet
     raw/table_name=<t>/year=<YYYY>/month=<M>/batch_id=<id>/part-*.parquet
     curated/table_name=<t>/part-*.parquet
 
@@ -15,11 +16,12 @@ rebuilt from raw, so a torn overwrite can be repaired by compacting again.
 from __future__ import annotations
 
 import datetime as _dt
+import re
 from typing import Iterable, Sequence
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,6 +29,7 @@ from larder import catalog
 from larder.functions.parsing import utc_wall_clock
 from larder.operators.transforms import sort_observations
 from larder.sources import fs
+from larder.sources.ledger import BatchLedger
 
 # Long observation layout shared by all series tables.
 OBSERVATION_SCHEMA = T.StructType([
@@ -40,6 +43,8 @@ OBSERVATION_SCHEMA = T.StructType([
 SERIES_LAYOUT = [f.name for f in OBSERVATION_SCHEMA.fields]
 
 
+# Characters that Spark writes as %XX in the names of partition folders.
+_ESCAPED = r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]"""
 # Rows per written file of one batch; larger batches are split over tasks.
 ROWS_PER_BATCH_FILE = 200_000
 
@@ -62,6 +67,7 @@ class Store:
         self.root = root.rstrip("/")
         self.raw_root = f"{self.root}/raw"
         self.curated_root = f"{self.root}/curated"
+        self.ledger = BatchLedger(spark, f"{self.root}/ledger")
 
     # ----------------------------------------------------------------- paths
     def raw_path(self, table: str) -> str:
@@ -87,14 +93,13 @@ class Store:
 
     # ----------------------------------------------------------------- write
     def write_batches(self, df: DataFrame, now: _dt.datetime | None = None,
-                      find_earlier: bool = False, sort_by: Sequence[str] = (),
+                      sort_by: Sequence[str] = (),
                       add: bool = False) -> None:
         """Append every batch of ``df`` (columns ``table_name`` and ``batch_id``).
 
         Each batch lands whole under the year and month of its greatest
-        non-null ``fetched_at``, or of ``now`` when it has none.  With
-        ``find_earlier``, which lists the whole raw layer, a batch that is written
-        again stays where it was stored first, so one copy is left.  With ``add``,
+        non-null ``fetched_at``, or of ``now`` when it has none.  A batch that is written
+        again stays where the ledger says it was stored first, so one copy is left.  With ``add``,
         rows join those of the same batch that were written before, for batches
         that arrive in parts; else they replace them.  Files are
         sorted by ``sort_by``, nulls last, so that filters on it skip row groups.  Payload
@@ -109,16 +114,13 @@ class Store:
                 raise ValueError(f"batches need a {needed!r} column")
         now_lit = F.lit(now or _utc_now()).cast("timestamp")
         newest = F.max("fetched_at") if "fetched_at" in df.columns else F.lit(None)
-        stamp = utc_wall_clock(F.coalesce("__newest", now_lit))
-        stamps = (df.groupBy("table_name", "batch_id")
-                    .agg(newest.cast("timestamp").alias("__newest"),
-                         F.count(F.lit(1)).alias("__rows"))
-                    .select("table_name", "batch_id", F.year(stamp).alias("year"),
-                            F.month(stamp).alias("month"),
-                            F.ceil(F.col("__rows") / F.lit(ROWS_PER_BATCH_FILE))
-                             .cast("int").alias("__files")))
-        if find_earlier:
-            stamps = self._where_stored(stamps)
+        stamp = utc_wall_clock(F.coalesce("newest_fetch", now_lit))
+        found = (df.groupBy("table_name", "batch_id")
+                   .agg(newest.cast("timestamp").alias("newest_fetch"), F.count(F.lit(1)).alias("rows"))
+                   .withColumns({"year": F.year(stamp), "month": F.month(stamp)}))
+        self._adopt_unlisted()
+        files = F.ceil(F.col("rows") / F.lit(ROWS_PER_BATCH_FILE)).cast("int")
+        stamps = self.ledger.add(found, part=add).select("table_name", "batch_id", "year", "month", files.alias("__files"))
         out = df.join(stamps, ["table_name", "batch_id"])
         payload = [c for c in df.columns if c not in ("table_name", "batch_id")]
         # A batch goes to as many tasks as its size needs (a hot batch is
@@ -136,16 +138,26 @@ class Store:
             .partitionBy("table_name", "year", "month", "batch_id")
             .parquet(self.raw_root))
 
-    def _where_stored(self, stamps: DataFrame) -> DataFrame:
-        """``stamps`` with the year and month of batches that the store already holds."""
-        if not fs.has_data_files(self.spark, self.raw_root):
-            return stamps
-        held = (self.spark.read.parquet(self.raw_root)
-                .groupBy("table_name", F.col("batch_id").cast("string").alias("batch_id"))
-                .agg(F.min(F.struct("year", "month")).alias("__held")))
-        return (stamps.join(held, ["table_name", "batch_id"], "left")
-                .withColumn("year", F.coalesce("__held.year", "year"))
-                .withColumn("month", F.coalesce("__held.month", "month")).drop("__held"))
+    def _adopt_unlisted(self) -> None:
+        """Start the ledger from the raw files where a store has batches but no ledger yet."""
+        if fs.exists(self.spark, self.ledger.path) or not fs.has_data_files(self.spark, self.raw_root):
+            return
+        raw = self.scan_all()
+        self.ledger.add(raw.groupBy("table_name", "batch_id", "year", "month").agg(
+            F.max("fetched_at").alias("newest_fetch"), F.count(F.lit(1)).alias("rows")))
+
+    def batches(self) -> DataFrame:
+        """Every raw batch with its year, month, rows and newest fetch, from the ledger alone."""
+        self._adopt_unlisted()
+        return self.ledger.batches()
+
+    def newest_batches(self, n: int = 1) -> dict[str, list[str]]:
+        """The ``n`` newest (greatest) batch ids of every table, newest first."""
+        place = F.row_number().over(Window.partitionBy("table_name").orderBy(F.desc("batch_id")))
+        found: dict[str, list[str]] = {}
+        for r in self.batches().withColumn("place", place).where(F.col("place") <= n).orderBy("table_name", "place").collect():
+            found.setdefault(r["table_name"], []).append(r["batch_id"])
+        return found
 
     def _write_tasks(self) -> int:
         return max(int(self.spark.conf.get("spark.sql.shuffle.partitions")),
@@ -160,8 +172,7 @@ class Store:
         if "table_name" in df.columns:
             df = df.drop("table_name")
         self.write_batches(df.withColumn("table_name", F.lit(table))
-                             .withColumn("batch_id", F.lit(batch_id)), now=now, find_earlier=True,
-                           sort_by=sort_by)
+                             .withColumn("batch_id", F.lit(batch_id)), now=now, sort_by=sort_by)
 
     def write_curated(self, df: DataFrame, table: str | None = None) -> None:
         """Replace the curated snapshot of each table present in ``df``.
@@ -198,7 +209,9 @@ class Store:
         are cast to it (text numbers back to doubles, for instance).
         Returns None when the table has no files.
         """
-        df = self._read(self.raw_root, self.raw_path(table), schema)
+        return self._aligned(self._read(self.raw_root, self.raw_path(table), schema), schema)
+
+    def _aligned(self, df: DataFrame | None, schema: T.StructType | None) -> DataFrame | None:
         if df is None:
             return None
         df = df.withColumn("year", F.col("year").cast("int")).withColumn(
@@ -222,33 +235,27 @@ class Store:
         return conform(df, schema, keep=("year", "month")) if schema is not None else df
 
     def batch_ids(self, table: str) -> list[str]:
-        """Batch identifiers of ``table`` from the file listing (no data read)."""
-        df = self._read(self.raw_root, self.raw_path(table), None)
-        if df is None:
-            return []
-        ids = set()
-        for f in df.inputFiles():
-            for part in f.split("/"):
-                if part.startswith("batch_id="):
-                    ids.add(unquote(part.split("=", 1)[1]))
-        return sorted(ids)
+        """Batch identifiers of ``table``, oldest first, from the ledger."""
+        return sorted(r["batch_id"] for r in self.batches().where(F.col("table_name") == table).select("batch_id").collect())
 
     def scan_batch(self, table: str, batch_id: str,
                    schema: T.StructType | None = None) -> DataFrame | None:
-        df = self.scan_raw(table, schema)
-        return None if df is None else df.where(F.col("batch_id") == F.lit(batch_id))
+        """One batch, read from its own folder; None when the store doesn't have it."""
+        place = self.batches().where((F.col("table_name") == table) & (F.col("batch_id") == batch_id)).first()
+        if place is None:
+            return None
+        folder = re.sub(_ESCAPED, lambda m: f"%{ord(m[0]):02X}", batch_id)
+        path = f"{self.raw_path(table)}/year={place['year']}/month={place['month']}/batch_id={folder}"
+        return self._aligned(self._read(self.raw_root, path, schema), schema)
 
     def scan_latest_batch(self, table: str,
                           schema: T.StructType | None = None) -> DataFrame | None:
         """Only the newest batch (greatest time-ordered batch_id) of ``table``.
 
-        The batch is picked from the listing, so the scan prunes every other
-        batch folder.
+        The ledger names the batch, and only its folder is read.
         """
-        ids = self.batch_ids(table)
-        if not ids:
-            return None
-        return self.scan_batch(table, ids[-1], schema)
+        newest = self.newest_batches().get(table)
+        return self.scan_batch(table, newest[0], schema) if newest else None
 
     def read_curated(self, table: str) -> DataFrame | None:
         if not self.has_curated(table):

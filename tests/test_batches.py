@@ -2,7 +2,11 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from larder.plans import feeds, series_store
+from larder.plans.refresh import refresh_store
+from larder.plans.series_store import new_store
 from larder.sources.store import Store
 from larder.streaming.refresh_stream import apply_micro_batch, run_refresh_stream
 
@@ -26,7 +30,7 @@ def test_a_batch_without_fetch_time_written_in_two_months_is_stored_once(spark,
 def test_a_rewrite_with_a_newer_fetch_replaces_the_batch(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     for fetched in (JANUARY, FEBRUARY):
-        store.write_batches(spark.createDataFrame([observation("a", 1.0, fetched)], OBSERVATION), find_earlier=True)
+        store.write_batches(spark.createDataFrame([observation("a", 1.0, fetched)], OBSERVATION))
     assert [r["fetched_at"].month for r in spark.read.parquet(store.raw_root).collect()] == [2]
 
 
@@ -82,3 +86,36 @@ def test_every_fetch_of_a_price_survives(spark, tmp_path):
     spark.createDataFrame(pages, schema).write.parquet(f"{tmp_path}/store_product_pages.parquet")
     got = feeds.dedup_snapshot_history(spark, str(tmp_path)).orderBy("fetched_at").collect()
     assert [(r["fetched_at"].month, r["price"]) for r in got] == [(1, 1.5), (2, 2.0)]
+
+
+def test_batch_without_a_fetch_time_is_stored_once_in_any_month(spark):
+    store = new_store(spark, "t-ledger")
+    rows = spark.createDataFrame([observation("a", 1.0, None), observation("b", 2.0, None)], OBSERVATION)
+    for month in (1, 2):
+        store.write_batches(rows, now=dt.datetime(2026, month, 10))
+    assert spark.read.parquet(store.raw_root).count() == 2
+    assert [(r["month"], r["rows"]) for r in store.batches().collect()] == [(1, 2)]
+    store.write_batches(rows.limit(1), now=dt.datetime(2026, 3, 10), add=True)
+    assert store.batches().first()["rows"] == 3 == spark.read.parquet(store.raw_root).count()
+
+
+def test_ledger_starts_from_raw_files_and_reads_one_folder(spark):
+    store = new_store(spark, "t-adopt")
+    rows = spark.createDataFrame([observation("a", 1.0, dt.datetime(2026, 1, 5))], OBSERVATION).drop("batch_id")
+    parts = ["table_name", "year", "month", "batch_id"]
+    for month, batch in ((1, "odd:name=1%"), (2, "b2")):
+        rows.withColumns({"year": F.lit(2026), "month": F.lit(month), "batch_id": F.lit(batch)}).write.mode("append").partitionBy(*parts).parquet(store.raw_root)
+    table = rows.first()["table_name"]
+    assert store.batch_ids(table) == ["b2", "odd:name=1%"]
+    one = store.scan_batch(table, "odd:name=1%")
+    assert len(one.inputFiles()) == 1 and one.first()["batch_id"] == "odd:name=1%"
+    assert store.scan_batch(table, "absent") is None
+
+
+def test_refresh_again_leaves_one_copy_of_every_batch(spark, small_dir):
+    store = new_store(spark, "t-refresh")
+    landed = spark.read.parquet(f"{small_dir}/observations.parquet").where("table_name in ('fred_cpi', 'eurostat_hicp')").drop("year", "month")
+    landed = landed.withColumn("fetched_at", F.when(F.crc32(F.col("batch_id").cast("binary")) % 3 > 0, F.col("fetched_at")))
+    first = {tuple(r) for r in refresh_store(store, landed).collect()}
+    assert {tuple(r) for r in refresh_store(store, landed).collect()} == first
+    assert spark.read.parquet(store.raw_root).count() == landed.count()
