@@ -97,14 +97,15 @@ def tidy_price_series(records: DataFrame, position: Sequence[str],
                       source: str) -> DataFrame:
     """Monthly series from a tidy price file: the first row per series and month wins.
 
-    ``position`` names the columns that give the file order.
+    Rows without a month or a value drop.  ``position`` names the columns that
+    give the file order.
     """
     rows = records.select(
         F.col("seriesID").alias("series_id"), F.col("seriesName").alias("commodity"),
         F.col("seriesType").alias("series_type"),
         safe_make_date(to_int(F.col("year")), to_int(F.col("monthNumber"))).alias("date"),
         to_number(F.col("value")).alias("value"), *position)
-    first = dedup.keep_first(rows, ["series_id", "date"], position)
+    first = dedup.keep_first(rows.where("date is not null and value is not null"), ["series_id", "date"], position)
     return first.select("series_id", "commodity", "series_type", "date", "value",
                         F.lit(source).alias("source"))
 
@@ -227,15 +228,3 @@ def trade_rows(records: DataFrame, source: str) -> DataFrame:
             date = F.coalesce(date, safe_make_date(to_int(F.col("year")), to_int(F.col("month"))))
         rows = rows.withColumn("date", date).where("date is not null")
     return rows.withColumn("source", F.lit(source)).dropDuplicates()
-
-
-def padded_flatfile_rows(lines: DataFrame) -> DataFrame:
-    """Tab-separated, space-padded series lines to (series_id, year, period, value_text).
-
-    The header line and blank lines drop; every field is trimmed.
-    """
-    parts = F.split(F.col("value"), "\t")
-    rows = lines.select(*[F.trim(F.get(parts, i)).alias(n) for i, n in
-                          enumerate(("series_id", "year", "period", "value_text"))])
-    return rows.where(F.col("series_id").isNotNull() & (F.col("series_id") != "")
-                      & (F.col("series_id") != "series_id"))

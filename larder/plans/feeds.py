@@ -71,6 +71,15 @@ def validate_batch(store: Store, table: str, batch_id: str,
     return quality.check_rows(spark, written, [table], opts)
 
 
+def report_checks(table: str, batch_id: str, checks: DataFrame) -> None:
+    """Keep and log the summary of a batch's check results."""
+    summary = quality.summarize(checks).first()
+    if summary is not None:
+        LAST_CHECKS[table] = (summary["passed"], summary["errors"], summary["warnings"])
+        log.info("ingest %s batch %s: passed=%s errors=%s warnings=%s", table, batch_id,
+                 summary["passed"], summary["errors"], summary["warnings"])
+
+
 def ingest(store: Store, table: str, rows: DataFrame, as_of: _dt.datetime = AS_OF,
            sort_by: tuple[str, ...] = ()) -> DataFrame:
     """Land ``rows`` as a batch of ``table``, validate it, return the stored rows.
@@ -83,11 +92,7 @@ def ingest(store: Store, table: str, rows: DataFrame, as_of: _dt.datetime = AS_O
     renamed = {c: f"payload_{c}" for c in STORE_COLUMNS if c in columns}
     batch_id = land_batch(store, table, rows.withColumnsRenamed(renamed), sort_by=sort_by)
     checks = validate_batch(store, table, batch_id, as_of)
-    summary = quality.summarize(checks).first()
-    if summary is not None:
-        LAST_CHECKS[table] = (summary["passed"], summary["errors"], summary["warnings"])
-        log.info("ingest %s batch %s: passed=%s errors=%s warnings=%s", table, batch_id,
-                 summary["passed"], summary["errors"], summary["warnings"])
+    report_checks(table, batch_id, checks)
     written = store.scan_batch(table, batch_id)
     if written is None:  # an empty batch writes no files
         return rows.where(F.lit(False))
@@ -605,34 +610,6 @@ def product_search_prices_ingest(spark: SparkSession, data_dir: str,
     return land_table(spark, "product_search_prices", rows, sort_by=("barcode",))
 
 
-def wide_price_rows(sheet: DataFrame, name_cols: tuple[str, ...] = ("commodity", "form"),
-                    source: str = "ers_veg", fmt: str = "%b-%Y") -> DataFrame:
-    """Legacy wide price sheet (one column per month label) to slugged series rows."""
-    labels = sheets.month_label_columns(sheet.columns, fmt)
-    keep = [c for c in name_cols if c in sheet.columns]
-    long = sheets.melt_labelled_columns(sheet, keep, labels)
-    sid = F.concat_ws("_", *[slugify(F.col(c)) for c in keep])
-    return long.select(sid.alias("series_id"), *keep, "date", "value",
-                       F.lit(source).alias("source"))
-
-
-def bls_flatfile_rows(lines: DataFrame, catalog: DataFrame,
-                      fetched_at: _dt.datetime | None = None,
-                      table: str = "bls_avg_prices") -> DataFrame:
-    """Padded average-price topic file lines to bls_avg_prices rows (monthly periods)."""
-    r = records.padded_flatfile_rows(lines)
-    cat = catalog.where(F.col("table_name") == table).select(
-        "series_id", F.col("name").alias("item"), "unit")
-    r = r.join(cat, "series_id")
-    p = F.col("period")
-    date = F.when(p.rlike(r"^M\d{2}$"), period_code_to_date(F.col("year"), p, True))
-    when = fetched_at or _dt.datetime.now(_dt.timezone.utc)
-    out = r.select("series_id", "item", "unit", date.alias("date"),
-                   to_number(F.col("value_text"), strip_commas=True).alias("price"),
-                   F.lit(when).cast("timestamp").alias("fetched_at"))
-    return out.where(F.col("date").isNotNull() & F.col("price").isNotNull())
-
-
 def bls_avg_preferred(file_rows: DataFrame, api_rows: DataFrame) -> DataFrame:
     """Flat-file rows when the files yield any, else the API rows (same layout)."""
     api = api_rows.select("series_id", "item", "unit", "date", "price", "fetched_at")

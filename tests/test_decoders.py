@@ -108,13 +108,6 @@ def test_landed_cubes_and_workbooks_match_plain_python(spark, data_root, folder)
     assert want and Counter(map(tuple, got)) == Counter(want)
 
 
-def test_padded_flat_file_prices_with_thousands_commas(spark):
-    lines = spark.createDataFrame([("series_id\tyear\tperiod\tvalue",), ("S1   \t2024\tM02\t   1,234.500\t",), ("S1\t2024\tM03\t-\t",)], "value string")
-    catalog = spark.createDataFrame([("bls_avg_prices", "S1", "Beef", "lb")], "table_name string, series_id string, name string, unit string")
-    rows = feeds.bls_flatfile_rows(lines, catalog).select("series_id", "date", "price").collect()
-    assert [tuple(r) for r in rows] == [("S1", dt.date(2024, 2, 1), 1234.5)]
-
-
 def test_trade_files_are_dated_by_text_or_by_numbers(spark):
     text = spark.createDataFrame([("Jan 2024", "x", 1), ("Jan 2024", "x", 1), ("total", "y", 2)], "`Time Period` string, Item string, Year int")
     numbers = spark.createDataFrame([(2024, 1)], "Year int, Month int")
