@@ -1,8 +1,8 @@
 """Phrase collocations: phrases whose words stand together far more often than chance would have it.
 
-Phrases are counted in three passes: words, pairs of frequent words, and longer
-phrases made of frequent pairs.  What counts as frequent reaches the workers as a bitmap of
-fixed size.  It may let a rare phrase pass, which is then counted too, but it never stops a frequent one.
+Phrases are counted in three passes: words, then pairs of frequent words, by buckets of short rows only,
+then all phrases made of frequent pairs.  What is frequent reaches the workers as bitmaps of
+fixed size.  They may let a rare phrase pass, which is then counted too, but they never stop a frequent one.
 
 The counts are then kept as sorted streams, one by a phrase's beginning and one
 by its end, and merged in lockstep (sort-merge joins).  That gives, for each phrase,
@@ -12,13 +12,14 @@ the counts of its parts and of its extensions by one word.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +28,7 @@ from larder.llm.tables import read_table, settle
 #: Occurrences that a phrase must have, its most words, and phrases reported for each language.
 MIN_COUNT, MAX_WORDS, TOP = 100, 5, 2000
 #: Bytes of text counted at once, which bounds a worker's memory.
-SPAN = 1 << 23
+SPAN = 1 << 22
 #: Bits of the bitmap of frequent phrases (8 MB).
 BITS = 1 << 26
 STOP = b"."
@@ -51,87 +52,93 @@ def word_keys(words: list[bytes], lang: str) -> np.ndarray:
     return np.fromiter((xxhash.xxh3_64_intdigest(w, seed) for w in words), np.uint64, len(words))
 
 
-def pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    mixed = (left * np.uint64(3) ^ right) * np.uint64(0x9E3779B97F4A7C15)
-    return mixed ^ (mixed >> np.uint64(32))
+def pair_buckets(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """One of 2^32 buckets for each pair of word keys."""
+    return ((left * np.uint64(3) ^ right) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)
 
 
 def marked(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bitmap[(keys % np.uint64(BITS)) >> np.uint64(6)] >> (keys & np.uint64(63))) & np.uint64(1) == 1
 
 
-def count_span(span: bytes, lang: str, shortest: int, longest: int, frequent: list[np.ndarray]) -> Iterator[tuple]:
-    """(phrases, counts) of a stretch, for each length from ``shortest`` to ``longest`` words."""
-    coded = pa.array(span.replace(STOP, b" . ").split(), pa.binary()).dictionary_encode()
-    words, codes = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
-    stop = pc.index(words, pa.scalar(STOP, pa.binary())).as_py()
-    if longest == 1:
-        spoken = np.arange(len(words)) != stop
-        yield words.filter(pa.array(spoken)), np.bincount(codes, minlength=len(words))[spoken]
-        return
-    keys = word_keys(words.to_pylist(), lang)
-    usable = marked(frequent[0], keys)
-    if stop >= 0:
-        usable[stop] = False
-    linked = usable[codes[:-1]] & usable[codes[1:]]
-    if len(frequent) > 1:
-        at = np.flatnonzero(linked)
-        linked[at] = marked(frequent[1], pair_keys(keys[codes[at]], keys[codes[at + 1]]))
-    linked = np.append(linked, np.zeros(longest, bool))
-    starts, names, phrases = np.arange(len(codes)), codes, words
-    for n in range(2, longest + 1):
-        longer = linked[starts + n - 2]
-        starts, names = starts[longer], names[longer]
-        pairs, names, counts = np.unique(names << 32 | codes[starts + n - 1], return_inverse=True, return_counts=True)
-        phrases = pc.binary_join_element_wise(phrases.take(pa.array(pairs >> 32)), words.take(pa.array(pairs & 0xFFFFFFFF)), b" ")
-        if n >= shortest:
+class Span:
+    """A stretch of text as numbered words; full stops between pieces have a number too."""
+
+    def __init__(self, text: bytes, lang: str):
+        coded = pa.array(text.replace(STOP, b" . ").split(), pa.binary()).dictionary_encode()
+        self.lang, self.words, self.codes = lang, coded.dictionary, coded.indices.to_numpy().astype(np.int64)
+        self.spoken = np.arange(len(self.words)) != pc.index(self.words, pa.scalar(STOP, pa.binary())).as_py()
+
+    def count_words(self) -> tuple[pa.Array, np.ndarray]:
+        return self.words.filter(pa.array(self.spoken)), np.bincount(self.codes, minlength=len(self.words))[self.spoken]
+
+    def pairs(self, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(places, buckets) of neighbours within a piece that are both frequent."""
+        keys = word_keys(self.words.to_pylist(), self.lang)
+        usable = self.spoken & marked(frequent, keys)
+        at = np.flatnonzero(usable[self.codes[:-1]] & usable[self.codes[1:]])
+        return at, pair_buckets(keys[self.codes[at]], keys[self.codes[at + 1]])
+
+    def count_phrases(self, frequent: np.ndarray, frequent_pairs: np.ndarray, longest: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
+        """Phrases of two words and more, all of whose pairs may be frequent, with their counts."""
+        at, buckets = self.pairs(frequent)
+        linked = np.zeros(len(self.codes) + longest, bool)
+        linked[at[marked(frequent_pairs, buckets)]] = True
+        starts, names, phrases = np.arange(len(self.codes)), self.codes, self.words
+        for n in range(2, longest + 1):
+            longer = linked[starts + n - 2]
+            starts, names = starts[longer], names[longer]
+            pairs, names, counts = np.unique(names << 32 | self.codes[starts + n - 1], return_inverse=True, return_counts=True)
+            phrases = pc.binary_join_element_wise(phrases.take(pa.array(pairs >> 32)), self.words.take(pa.array(pairs & 0xFFFFFFFF)), b" ")
             yield phrases, counts
 
 
-def count_phrases(texts: DataFrame, shortest: int, longest: int, frequent: list) -> DataFrame:
-    """(lang, phrase, n) of all phrases that the bitmaps of frequent words and pairs let pass."""
+def each_span(texts: DataFrame, count: Callable[[Span], Iterator[dict]], schema: str) -> DataFrame:
+    """The columns that ``count`` yields for every stretch of text, one language at a time."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = [b.value for b in frequent]
         for batch in batches:
             for lang in batch.column("lang").unique().to_pylist():
-                own = batch.column("text").filter(pc.equal(batch.column("lang"), lang)).to_pylist()
-                for span in spans(own):
-                    for phrases, counts in count_span(span, lang, shortest, longest, known):
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.repeat(lang, len(counts)), phrases.cast(pa.string()), pa.array(counts, pa.int64())], names=["lang", "phrase", "n"])
+                for text in spans(batch.column("text").filter(pc.equal(batch.column("lang"), lang)).to_pylist()):
+                    yield from map(pa.RecordBatch.from_pydict, count(Span(text, lang)))
 
-    return texts.mapInArrow(run, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(run, schema)
 
 
-def bitmap_of(frequent: DataFrame):
-    """Bitmap of the phrases, one or two words each, on all workers."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for lang, own in batch.groupby("lang")["phrase"]:
-                keys = [word_keys(list(w), lang) for w in zip(*[p.encode().split(b" ") for p in own], strict=True)]
-                place = (pair_keys(*keys) if len(keys) == 2 else keys[0]) % np.uint64(BITS)
-                yield pd.DataFrame({"slot": (place >> np.uint64(6)).view(np.int64),
-                                    "bits": (np.uint64(1) << (place & np.uint64(63))).view(np.int64)})
+def phrase_rows(span: Span, found: Iterator[tuple[pa.Array, np.ndarray]]) -> Iterator[dict]:
+    for phrases, counts in found:
+        yield {"lang": pa.repeat(span.lang, len(counts)), "phrase": phrases.cast(pa.string()), "n": pa.array(counts, pa.int64())}
+
+
+def bucket_rows(span: Span, frequent: np.ndarray) -> Iterator[dict]:
+    buckets, counts = np.unique(span.pairs(frequent)[1], return_counts=True)
+    yield {"place": pa.array(buckets.astype(np.uint32).view(np.int32)), "n": pa.array(counts, pa.int64())}
+
+
+def word_places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for lang, own in batch.groupby("lang")["phrase"]:
+            yield pd.DataFrame({"place": (word_keys([w.encode() for w in own], lang) % np.uint64(BITS)).astype(np.int32)})
+
 
-    slots = frequent.select("lang", "phrase").mapInPandas(run, "slot long, bits long").groupBy("slot").agg(F.bit_or("bits").alias("bits")).toPandas()
+def bitmap_of(places: DataFrame) -> Broadcast:
+    """A bitmap on all workers with the bits ``place`` set, counted from 0 and around its end."""
+    bit = F.expr(f"cast(pmod(place, {BITS}) as int)")
+    slots = places.select(bit.alias("bit")).groupBy(F.expr("shiftright(bit, 6)").alias("slot")).agg(F.expr("bit_or(shiftleft(1L, bit & 63))").alias("bits")).toPandas()
     bitmap = np.zeros(BITS // 64, np.uint64)
     bitmap[slots["slot"].to_numpy(np.int64)] = slots["bits"].to_numpy(np.int64).view(np.uint64)
-    return frequent.sparkSession.sparkContext.broadcast(bitmap)
+    return places.sparkSession.sparkContext.broadcast(bitmap)
 
 
 def frequent_phrases(texts: DataFrame, min_count: int, max_words: int) -> tuple[DataFrame, DataFrame]:
     """((lang, phrase, n) with at least ``min_count`` occurrences, (lang, total) words of each language)."""
-    every = settle(count_phrases(texts, 1, 1, []), "words")
-    enough = F.col("n") >= min_count
-    found, known = [every.where(enough)], []
-    for shortest, longest in ((2, 2), (3, max_words)):
-        if shortest <= max_words:
-            known.append(bitmap_of(found[-1]))
-            found.append(settle(count_phrases(texts, shortest, min(longest, max_words), known).where(enough), "phrases"))
-    counts = found[0]
-    for more in found[1:]:
-        counts = counts.unionByName(more)
-    return counts, every.groupBy("lang").agg(F.sum("n").alias("total"))
+    phrases, enough = "lang string, phrase string, n long", F.col("n") >= min_count
+    every = settle(each_span(texts, lambda s: phrase_rows(s, [s.count_words()]), phrases).groupBy("lang", "phrase").agg(F.sum("n").alias("n")), "words")
+    words = every.where(enough)
+    known = bitmap_of(words.mapInPandas(word_places, "place int"))
+    buckets = each_span(texts, lambda s: bucket_rows(s, known.value), "place int, n long").groupBy("place").agg(F.sum("n").alias("n"))
+    pairs = bitmap_of(buckets.where(enough))
+    longer = each_span(texts, lambda s: phrase_rows(s, s.count_phrases(known.value, pairs.value, max_words)), phrases).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    return words.unionByName(settle(longer.where(enough), "phrases")), every.groupBy("lang").agg(F.sum("n").alias("total"))
 
 
 def merge_parts(counts: DataFrame) -> DataFrame:
@@ -180,8 +187,8 @@ def mine_collocations(docs: DataFrame, text: str = "text", lang: str = "lang", m
     weakest = score_cuts(parts, totals).groupBy("lang", "phrase").agg(F.min(F.struct("score", "k", "a", "l", "r", "total")).alias("cut"))
     left = weakest.join(covered(parts), ["lang", "phrase"], "left_anti")
     best = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("cut.a"), "phrase")
-    return left.withColumn("rank", F.row_number().over(best).cast("long")).where(F.col("rank") <= top).select(
-        "lang", "rank", "phrase", "cut.a", "cut.l", "cut.r", F.col("cut.total").alias("n"), "cut.score")
+    return left.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top).select(
+        "lang", F.col("rank").cast("long").alias("rank"), "phrase", "cut.a", "cut.l", "cut.r", F.col("cut.total").alias("n"), "cut.score")
 
 
 def document_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
