@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from larder.llm.components import connected
 from larder.llm.tables import lookup, read_table, settle
 
-#: Coordinates by which leaves and points are bounded.
+#: Coordinates by which leaves and points are bounded, a power of two.
 GROUPS = 64
 #: Points of a leaf.
 LEAF = 256
@@ -164,11 +164,13 @@ def needed(a, b, percent: int):
 
 def similar_pairs(points: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Links that connect all similar points of two leaves, without links inside a group that is connected already."""
-    counts = np.stack(points["counts"].to_numpy())
+    sizes = points["members"].str.len().to_numpy()
+    every = np.concatenate(points["members"].to_numpy())
+    group_of = np.repeat(np.arange(len(sizes)) * GROUPS, sizes) + (every & (GROUPS - 1))
+    counts = np.bincount(group_of, minlength=len(sizes) * GROUPS).reshape(-1, GROUPS)
     docs, area = points["doc"].to_numpy(), points["area"].to_numpy()
     left, right = points["in_left"].to_numpy(), points["in_right"].to_numpy()
-    sizes = counts.sum(axis=1)
-    flat = np.unique(np.concatenate(points["members"].to_numpy()), return_inverse=True)[1]
+    flat = np.unique(every, return_inverse=True)[1]
     starts, seen = sizes.cumsum() - sizes, np.zeros(flat.max() + 1, bool)
     group, links = np.arange(len(docs)), []
     for i in np.flatnonzero(left):
@@ -204,12 +206,13 @@ def pack_leaves(points: DataFrame) -> DataFrame:
 
 
 def leaf_pairs(points: DataFrame, percent: int) -> DataFrame:
-    """(left, right) leaves that may hold similar points, by the summed minima of their greatest counts."""
+    """(left, right) leaves that may hold similar points, by their sizes and the summed minima of their greatest counts."""
     bounds = points.groupBy("area", "leaf").agg(
-        F.min(F.size("members")).alias("n"), F.array(*[F.max(F.get("counts", F.lit(g))) for g in range(GROUPS)]).alias("top"))
-    right = bounds.select("area", *[F.col(c).alias(f"{c}2") for c in ("leaf", "n", "top")])
+        F.min(F.size("members")).alias("n"), F.max(F.size("members")).alias("most"), F.array(*[F.max(F.get("counts", F.lit(g))) for g in range(GROUPS)]).alias("top"))
+    right = bounds.select("area", *[F.col(c).alias(f"{c}2") for c in ("leaf", "n", "most", "top")])
     overlap = F.aggregate(F.zip_with("top", "top2", lambda a, b: F.least(a, b)), F.lit(0).cast("long"), lambda a, x: a + x)
-    across = bounds.join(right, "area").where("leaf < leaf2").where(overlap >= needed(F.col("n"), F.col("n2"), percent))
+    across = bounds.join(right, "area").where("leaf < leaf2").where(
+        f"most * 100 >= n2 * {percent} and most2 * 100 >= n * {percent}").where(overlap >= needed(F.col("n"), F.col("n2"), percent))
     return across.select(F.col("leaf").alias("left"), F.col("leaf2").alias("right")).union(
         bounds.select("leaf", "leaf")).distinct()
 
@@ -235,7 +238,7 @@ def join_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", width
     pairs = leaf_pairs(leaves, percent)
     sides = pairs.select("left", "right", F.explode(F.array_distinct(F.array("left", "right"))).alias("leaf"))
     work = leaves.join(sides, "leaf").select(
-        "left", "right", "area", "doc", "counts", "members", (F.col("leaf") == F.col("left")).alias("in_left"), (F.col("leaf") == F.col("right")).alias("in_right"))
+        "left", "right", "area", "doc", "members", (F.col("leaf") == F.col("left")).alias("in_left"), (F.col("leaf") == F.col("right")).alias("in_right"))
     links = work.groupBy("left", "right").applyInPandas(lambda p: similar_pairs(p, percent), f"x {kind}, y {kind}")
     groups = connected(links).select(F.col("node").alias("first"), "component")
     named = sets.join(groups, "first", "left").select("n", "a", "b", F.coalesce("component", "first").alias("component"))
