@@ -63,21 +63,6 @@ def batch_profile(raw: DataFrame, series_col: str = "series_id",
             .select("batch_id", "table_name", "rows", "series", "min_date", "max_date"))
 
 
-def batch_profile_approx(raw: DataFrame, series_col: str = "series_id",
-                         date_col: str = "date", rsd: float = 0.01) -> DataFrame:
-    """Per table: exact rows and periods, HyperLogLog++ distinct series and keys.
-
-    The sketches merge on the map side and stay a few kilobytes per table,
-    whatever the number of rows.  ``rsd`` is the relative standard deviation.
-    """
-    key = F.when(F.col(date_col).isNotNull(), F.struct(series_col, date_col))
-    return (raw.groupBy("table_name")
-            .agg(F.count(F.lit(1)).alias("rows"),
-                 F.approx_count_distinct(series_col, rsd).cast("long").alias("approx_series"),
-                 F.approx_count_distinct(key, rsd).cast("long").alias("approx_keys"),
-                 F.min(date_col).alias("min_date"), F.max(date_col).alias("max_date")))
-
-
 def category_column(table: Column) -> Column:
     """Category by the first matching table-name prefix."""
     out = None

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder import catalog
-from larder.operators import dedup, quality, reports
+from larder.operators import dedup, quality, reports, sketches
 from larder.operators.joins import attach_catalog as _attach
 from larder.operators.transforms import incremental_window as _window
 from larder.session import scratch_path
@@ -336,8 +336,10 @@ def batch_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store-wide profile per table with sketched distinct series and keys."""
-    return reports.batch_profile_approx(observations(spark, data_dir))
+    """Store-wide profile per table, merged from stored profiles of its batches."""
+    path = scratch_path(spark, "profiles")
+    sketches.profile_batches(observations(spark, data_dir)).write.parquet(path)
+    return sketches.merge_profiles(spark.read.parquet(path))
 
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,11 +12,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from larder.operators.sketches import PROFILE, merge_profiles
 from larder.sources import fs
 
 KEY = ("table_name", "batch_id")
 ENTRY = ("table_name string, batch_id string, year int, month int, rows long, newest_fetch timestamp, "
-         "part boolean, written_at timestamp, write_id string")
+         f"part boolean, written_at timestamp, write_id string, {PROFILE}")
 
 
 class BatchLedger:
@@ -30,19 +31,23 @@ class BatchLedger:
             return self.spark.createDataFrame([], ENTRY)
         return self.spark.read.schema(ENTRY).parquet(self.path)
 
-    def batches(self) -> DataFrame:
-        """One row per batch: table_name, batch_id, year, month, rows and newest_fetch.
-
-        Rows count from the last time that the batch was written whole, with the parts added since.
-        """
+    def current(self) -> DataFrame:
+        """Entries of what the store holds: a batch's last whole write and the parts added since."""
         whole = F.max(F.when(~F.col("part"), F.col("written_at"))).over(Window.partitionBy(*KEY))
-        counted = self.entries().withColumn("_whole", whole).where("_whole is null or written_at >= _whole")
-        return counted.groupBy(*KEY).agg(
+        return self.entries().withColumn("_whole", whole).where("_whole is null or written_at >= _whole").drop("_whole")
+
+    def profile(self) -> DataFrame:
+        """Rows, periods and estimated distinct series and keys of every table, without reading any of its rows."""
+        return merge_profiles(self.current())
+
+    def batches(self) -> DataFrame:
+        """One row per batch: table_name, batch_id, year, month, rows and newest_fetch."""
+        return self.current().groupBy(*KEY).agg(
             F.min(F.struct("year", "month")).alias("_place"), F.sum("rows").alias("rows"), F.max("newest_fetch").alias("newest_fetch"),
         ).select(*KEY, "_place.year", "_place.month", "rows", "newest_fetch")
 
     def add(self, stamps: DataFrame, part: bool = False) -> DataFrame:
-        """Record batches (table_name, batch_id, year, month, rows, newest_fetch) and return them as recorded.
+        """Record batches (table_name, batch_id, year, month, rows, newest_fetch and profile) and return them as recorded.
 
         A batch that the ledger knows keeps its year and month.
         """
@@ -52,6 +57,6 @@ class BatchLedger:
                       .withColumn("month", F.coalesce("_known.month", "month")))
         write = uuid.uuid4().hex
         (stamps.select(*KEY, "year", "month", "rows", "newest_fetch", F.lit(part).alias("part"),
-                       F.current_timestamp().alias("written_at"), F.lit(write).alias("write_id"))
+                       F.current_timestamp().alias("written_at"), F.lit(write).alias("write_id"), "min_date", "max_date", "series_sketch", "key_sketch")
          .write.mode("append").parquet(self.path))
         return self.entries().where(F.col("write_id") == write)

@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 
 from larder import catalog
 from larder.functions.parsing import utc_wall_clock
+from larder.operators.sketches import profile_columns
 from larder.operators.transforms import sort_observations
 from larder.sources import fs
 from larder.sources.ledger import BatchLedger
@@ -116,7 +117,7 @@ class Store:
         newest = F.max("fetched_at") if "fetched_at" in df.columns else F.lit(None)
         stamp = utc_wall_clock(F.coalesce("newest_fetch", now_lit))
         found = (df.groupBy("table_name", "batch_id")
-                   .agg(newest.cast("timestamp").alias("newest_fetch"), F.count(F.lit(1)).alias("rows"))
+                   .agg(newest.cast("timestamp").alias("newest_fetch"), F.count(F.lit(1)).alias("rows"), *profile_columns(df.columns))
                    .withColumns({"year": F.year(stamp), "month": F.month(stamp)}))
         self._adopt_unlisted()
         files = F.ceil(F.col("rows") / F.lit(ROWS_PER_BATCH_FILE)).cast("int")
@@ -144,7 +145,7 @@ class Store:
             return
         raw = self.scan_all()
         self.ledger.add(raw.groupBy("table_name", "batch_id", "year", "month").agg(
-            F.max("fetched_at").alias("newest_fetch"), F.count(F.lit(1)).alias("rows")))
+            F.max("fetched_at").alias("newest_fetch"), F.count(F.lit(1)).alias("rows"), *profile_columns(raw.columns)))
 
     def batches(self) -> DataFrame:
         """Every raw batch with its year, month, rows and newest fetch, from the ledger alone."""
