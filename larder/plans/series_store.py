@@ -141,7 +141,7 @@ def curated_upsert(spark: SparkSession, data_dir: str, cutoff: str = "20260101"
 
     The existing snapshot is the compaction of batches dated before
     ``cutoff`` (first eight characters of batch_id); the rest are new.  Only
-    tables with new rows are rewritten, and within them only the snapshot
+    slices with new rows are rewritten, and within them only the snapshot
     rows and the new rows compete per key, so the result equals a full
     rebuild.
     """
@@ -158,21 +158,16 @@ def curated_upsert(spark: SparkSession, data_dir: str, cutoff: str = "20260101"
 def merge_into_curated(store: Store, new_rows: DataFrame) -> None:
     """Fold new observation rows into the curated snapshots of their tables.
 
+    Only the slices of a snapshot that get new rows are read and rewritten.
     The merged rows are checkpointed to the shared folder before they
-    replace the snapshot, which both cuts the lineage and keeps the job from
+    replace them, which both cuts the lineage and keeps the job from
     overwriting files it is still reading.
     """
-    spark = store.spark
     new_rows = _curated_layout(new_rows.drop("year", "month"))
-    if fs.has_data_files(spark, store.curated_root):
-        current = spark.read.parquet(store.curated_root).select(*SERIES_LAYOUT)
-        touched = new_rows.select("table_name").distinct()
-        current = current.join(touched, "table_name", "left_semi")
-        merged = compact_rows(current.unionByName(new_rows))
-    else:
-        merged = compact_rows(new_rows)
-    merged = _curated_layout(merged).checkpoint(eager=True)
-    store.write_curated(merged)
+    current = store.slices_around(new_rows)
+    competing = new_rows if current is None else _curated_layout(current).unionByName(new_rows)
+    merged = _curated_layout(compact_rows(competing)).checkpoint(eager=True)
+    store.write_curated(merged, whole=False)
 
 
 # ---------------------------------------------------------- lookups & audit

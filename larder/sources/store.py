@@ -4,13 +4,17 @@ Layout under ``root``::
 
     ledger/part-*.parquet
     raw/table_name=<t>/year=<YYYY>/month=<M>/batch_id=<id>/part-*.parquet
-    curated/table_name=<t>/part-*.parquet
+    curated/table_name=<t>/slice=<n>/part-*.parquet
 
 A batch lands whole in the year and month of its newest ``fetched_at``, so
 the Hive partitions hold fetch time (a ``date`` filter prunes no partition;
 row-group statistics do that work).  Rewriting a batch replaces only that
 batch's folder (dynamic partition overwrite).  The curated layer is always
 rebuilt from raw, so a torn overwrite can be repaired by compacting again.
+
+A curated snapshot is split into slices by the quarter of the period.  New
+batches mostly bring recent periods, so merging them rewrites a slice or two
+and leaves the rest of the history untouched.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ from typing import Iterable, Sequence
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,6 +52,8 @@ SERIES_LAYOUT = [f.name for f in OBSERVATION_SCHEMA.fields]
 _ESCAPED = r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]"""
 # Rows per written file of one batch; larger batches are split over tasks.
 ROWS_PER_BATCH_FILE = 200_000
+# Slices of a curated snapshot.  Quarters take turns, so slices are of like size.
+SNAPSHOT_SLICES = 8
 
 
 def batch_id_for(table: str, fetched_at: _dt.datetime, seq: int = 0) -> str:
@@ -60,6 +66,14 @@ def _utc_now() -> _dt.datetime:
     return _dt.datetime.now(_dt.timezone.utc)
 
 
+def snapshot_slice(columns: Iterable[str]) -> Column:
+    """Number of the slice that a curated row belongs to; rows without a period are in slice 0."""
+    if "date" not in columns:
+        return F.lit(0)
+    day = F.to_date("date")
+    return F.coalesce(F.pmod(F.year(day) * 4 + F.quarter(day), F.lit(SNAPSHOT_SLICES)), F.lit(0))
+
+
 class Store:
     """Raw and curated Parquet layers under one root folder."""
 
@@ -175,17 +189,50 @@ class Store:
         self.write_batches(df.withColumn("table_name", F.lit(table))
                              .withColumn("batch_id", F.lit(batch_id)), now=now, sort_by=sort_by)
 
-    def write_curated(self, df: DataFrame, table: str | None = None) -> None:
+    def write_curated(self, df: DataFrame, table: str | None = None, whole: bool = True) -> None:
         """Replace the curated snapshot of each table present in ``df``.
 
-        With ``table`` given, ``df`` is that one table's rows.  Raw partition
-        columns are not carried into curated files.
+        With ``table`` given, ``df`` is that one table's rows.  Unless
+        ``whole``, only the slices with rows in ``df`` are replaced.  Raw
+        partition columns are not carried into curated files.  Adaptive
+        execution splits large slices over tasks and files, and joins small ones.
         """
         df = df.drop("year", "month")
         if table is not None:
             df = df.drop("table_name").withColumn("table_name", F.lit(table))
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy("table_name").parquet(self.curated_root))
+        df = df.withColumn("slice", snapshot_slice(df.columns))
+        filled = Observation()
+        place = F.concat_ws("/", "table_name", "slice")
+        (df.hint("rebalance", "table_name", "slice").observe(filled, F.array_join(F.collect_set(place), ",").alias("places"))
+           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+           .partitionBy("table_name", "slice").parquet(self.curated_root))
+        if whole:
+            places = {p for p in (filled.get["places"] or "").split(",") if p}
+            self._empty_slices({p.split("/")[0] for p in places} | ({table} if table else set()), places, df)
+
+    def _empty_slices(self, tables: set[str], filled: set[str], like: DataFrame) -> None:
+        """Clear the slices of ``tables`` that an earlier snapshot filled and the new one doesn't."""
+        nothing = self.spark.createDataFrame([], like.drop("table_name", "slice").schema)
+        for table in sorted(tables):
+            for folder in fs.list_dirs(self.spark, self.curated_path(table)):
+                if folder.startswith("slice=") and f"{table}/{folder[6:]}" not in filled:
+                    nothing.write.mode("overwrite").parquet(f"{self.curated_path(table)}/{folder}")
+
+    def slices_around(self, rows: DataFrame) -> DataFrame | None:
+        """Curated rows of the slices that ``rows`` fall into; None without any snapshot.
+
+        The slices are looked up first (a few per table), so that Spark lists
+        and reads no others.
+        """
+        if not fs.has_data_files(self.spark, self.curated_root):
+            return None
+        touched: dict[str, list[int]] = {}
+        for r in rows.select("table_name", snapshot_slice(rows.columns).alias("slice")).distinct().collect():
+            touched.setdefault(r["table_name"], []).append(r["slice"])
+        inside = F.lit(False)
+        for table, slices in sorted(touched.items()):
+            inside |= (F.col("table_name") == table) & F.col("slice").isin(sorted(slices))
+        return self.spark.read.parquet(self.curated_root).where(inside).drop("slice")
 
     # ------------------------------------------------------------------ read
     def _read(self, base: str, path: str, schema: T.StructType | None) -> DataFrame | None:
@@ -262,7 +309,7 @@ class Store:
         if not self.has_curated(table):
             return None
         df = self.spark.read.option("basePath", self.curated_root).parquet(
-            self.curated_path(table))
+            self.curated_path(table)).drop("slice")
         df = df.withColumn("table_name", F.col("table_name").cast("string"))
         if all(c in df.columns for c in SERIES_LAYOUT):
             rest = [c for c in df.columns if c not in SERIES_LAYOUT]
