@@ -80,11 +80,36 @@ def test_strict_personal_data():
     assert pii.strict_spans("1" * 50_000 + "a" * 50_000) == []
 
 
-def test_personal_data_on_odd_rows(spark, odd):
-    model = pii.train(odd)
-    assert model is None
-    rows = pii.find_spans(odd, model).collect()
-    assert [r["redacted"] for r in sorted(rows, key=lambda r: r["doc_id"])][:3] == [None, "", " \n\t "]
+@pytest.fixture(scope="module")
+def personal_model(spark, small_dir):
+    return pii.train(spark.read.parquet(f"{small_dir}/documents.parquet"))
+
+
+def test_personal_data_on_odd_rows(odd, personal_model):
+    rows = pii.find_spans(odd, personal_model).collect()
+    assert [r["redacted"] for r in sorted(rows, key=lambda r: r["doc_id"])] == [*ODD, ODD[-1]]
+    assert pii.find_spans(odd.limit(0), personal_model).count() == 0
+    assert pii.train(odd.limit(0)).threshold < 1
+
+
+def test_personal_data_beyond_strict_formats(spark, personal_model):
+    texts = ["Call (212) 555-0142 today", "write to jane.roe (at) example.org. Thanks", "card 4111-1111-1111-1111 4 left",
+             "+1 (269) 555-3296 4111111111111111", "order 20240115 of 2024-01-15 10:30", "ISBN 978-3-16-148410-0", "look (at) home. Then go"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [r["redacted"] for r in pii.find_spans(docs, personal_model).orderBy("doc_id").collect()]
+    assert found == ["Call [phone] today", "write to [email]. Thanks", "card [card] 4 left", "[phone] [card]", *texts[4:]]
+
+
+def test_personal_data_in_passages_held_out_from_training(personal_model):
+    passages = ["Held-out passages have other words than the texts of the corpus, and 3 or 14 plain numbers."] * 3
+    right = wrong = missed = 0
+    for text, spans, _ in pii.planted(passages, 2000, seed=99):
+        strict = pii.strict_spans(text)
+        found = {(a, b) for a, _, b in pii.accepted(text, strict, personal_model)}
+        loose = {(a, b) for a, b in spans if all(b <= c or d <= a for c, _, d in strict)}
+        right, wrong, missed = right + len(found & loose), wrong + len(found - loose), missed + len(loose - found)
+    assert right / (right + wrong) > 0.97
+    assert right / (right + missed) > 0.9
 
 
 def test_boosted_trees_learn_a_joint_rule():
