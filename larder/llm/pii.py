@@ -263,9 +263,10 @@ def train(docs: DataFrame, text: str = "text", passages: int = TRAINING_PASSAGES
     passages reach ``precision``.  Without any text, values stand alone.
     """
     at = F.pmod(F.xxhash64(text), F.greatest(F.length(text), F.lit(1))).cast("int") + 1
-    drawn = (docs.where(F.length(text) > 0).select(F.substring(F.col(text), at, F.lit(200)).alias("passage"))
-             .orderBy(F.xxhash64("passage"), "passage").limit(passages))
-    found = [r["passage"] for r in drawn.collect()]
+    drawn = docs.where(F.length(text) > 0).select(F.substring(F.col(text), at, F.lit(200)).alias("passage"), F.xxhash64(text).alias("h"))
+    # One passage per bucket of hashes: partial results are merged by executors, and copies share a bucket.
+    kept = drawn.groupBy(F.pmod("h", F.lit(passages)).alias("bucket")).agg(F.min(F.struct("h", "passage")).alias("first"))
+    found = [r["first"]["passage"] for r in kept.orderBy("bucket").collect()]
     model = BoostedTrees.fit(*examples(found, values, seed=1), rounds=80)
     x, y = examples(found, values // 2, seed=2)
     scores = model.score(x)
