@@ -28,6 +28,8 @@ from larder.llm.tables import lookup, read_table, settle
 GROUPS = 64
 #: Points of a leaf.
 LEAF = 256
+#: Neighbouring leaves that are compared with another leaf in one go, so that its points are sent once for all of them.
+SHELF = 2
 #: Bytes of text handled at once, which bounds a worker's memory.
 CHUNK = 1 << 22
 UPPER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
@@ -163,7 +165,7 @@ def needed(a, b, percent: int):
 
 
 def similar_pairs(points: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """Links that connect all similar points of two leaves, without links inside a group that is connected already."""
+    """Links that connect all similar points of a leaf and a shelf, without links inside a group that is connected already."""
     sizes = points["members"].str.len().to_numpy()
     every = np.concatenate(points["members"].to_numpy())
     group_of = np.repeat(np.arange(len(sizes)) * GROUPS, sizes) + (every & (GROUPS - 1))
@@ -192,7 +194,7 @@ def similar_pairs(points: pd.DataFrame, percent: int) -> pd.DataFrame:
 
 def upper_boxes(points: DataFrame) -> DataFrame:
     """(doc, area): points that share boxes, directly or through others, lie in one area."""
-    inside = points.select("doc", F.explode("boxes").alias("box"))
+    inside = points.select(F.explode("boxes").alias("box"), "doc")  # small numbers last: rows compress better
     shared = inside.groupBy("box").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
     links = inside.join(shared.select("box", "first"), "box").where("doc != first")
     return connected(links.select(F.col("doc").alias("x"), F.col("first").alias("y"))).select(
@@ -217,6 +219,13 @@ def leaf_pairs(points: DataFrame, percent: int) -> DataFrame:
         bounds.select("leaf", "leaf")).distinct()
 
 
+def shelves(pairs: DataFrame) -> DataFrame:
+    """(left, shelf, leaf, in_left, in_right): which leaves to compare ``left`` with, a shelf of neighbours at a time."""
+    side = [F.struct(F.col(c).alias("leaf"), F.lit(c == "left").alias("in_left"), F.lit(c == "right").alias("in_right")) for c in ("left", "right")]
+    each = pairs.select("left", F.floor(F.col("right") / SHELF).alias("shelf"), F.inline(F.array(*side)))
+    return each.groupBy("left", "shelf", "leaf").agg(F.bool_or("in_left").alias("in_left"), F.bool_or("in_right").alias("in_right"))
+
+
 def join_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 3,
                  percent: int = 90) -> DataFrame:
     """One row per document: key, n_shingles, component_id.
@@ -235,11 +244,9 @@ def join_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", width
     near = held.join(lookup(settle(upper_boxes(distinct), "areas"), F.lit(64)), "doc")
     sized = settle(near.mapInPandas(read_points(width), f"area {kind}, doc {kind}, counts array<int>, members array<long>"), "near-points")
     leaves = settle(pack_leaves(sized), "leaves")
-    pairs = leaf_pairs(leaves, percent)
-    sides = pairs.select("left", "right", F.explode(F.array_distinct(F.array("left", "right"))).alias("leaf"))
-    work = leaves.join(sides, "leaf").select(
-        "left", "right", "area", "doc", "members", (F.col("leaf") == F.col("left")).alias("in_left"), (F.col("leaf") == F.col("right")).alias("in_right"))
-    links = work.groupBy("left", "right").applyInPandas(lambda p: similar_pairs(p, percent), f"x {kind}, y {kind}")
+    work = leaves.join(lookup(settle(shelves(leaf_pairs(leaves, percent)), "shelves"), F.lit(64)), "leaf").select(
+        "left", "shelf", "area", "doc", "members", "in_left", "in_right")
+    links = work.groupBy("left", "shelf").applyInPandas(lambda p: similar_pairs(p, percent), f"x {kind}, y {kind}")
     groups = connected(links).select(F.col("node").alias("first"), "component")
     named = sets.join(groups, "first", "left").select("n", "a", "b", F.coalesce("component", "first").alias("component"))
     return points.select("doc", "n", "a", "b").join(named, ["n", "a", "b"], "left").select(
