@@ -195,7 +195,7 @@ def similar_pairs(points: pd.DataFrame, percent: int) -> pd.DataFrame:
 def upper_boxes(points: DataFrame) -> DataFrame:
     """(doc, area): points that share boxes, directly or through others, lie in one area."""
     inside = points.select(F.explode("boxes").alias("box"), "doc")  # small numbers last: rows compress better
-    shared = inside.groupBy("box").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
+    shared = inside.groupBy("box").agg(F.min("doc").alias("first"), F.count("*").alias("times")).where("times > 1")
     links = inside.join(shared.select("box", "first"), "box").where("doc != first")
     return connected(links.select(F.col("doc").alias("x"), F.col("first").alias("y"))).select(
         F.col("node").alias("doc"), F.col("component").alias("area"))
