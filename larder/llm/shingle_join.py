@@ -32,6 +32,8 @@ LEAF = 256
 SHELF = 2
 #: Bytes of text handled at once, which bounds a worker's memory.
 CHUNK = 1 << 22
+#: Boxes that are dealt at once, and shingles of the sets whose boxes are compared in one go.
+DEALT, COMPARED = 1 << 20, 1 << 22
 UPPER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 IN_WORD = np.array([b not in b" \t\n\x0b\x0c\r" for b in range(256)])
 
@@ -132,7 +134,7 @@ def cut(flat: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
 
 
 def describe(width: int, percent: int):
-    """Function over (doc, text): size of the shingle set, its identity and its boxes."""
+    """Function over (point, doc, text): size of the shingle set, its identity and its boxes."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = batch["text"].tolist()
@@ -141,7 +143,7 @@ def describe(width: int, percent: int):
                 ids, n_boxes = boxes(hashes, sizes, percent)
                 sums = [np.array([x.sum(dtype=np.uint64) for x in cut(h, sizes)]).astype(np.uint64).view(np.int64)
                         for h in (mix(hashes), mix(hashes ^ np.uint64(0x5851F42D4C957F2D)))]
-                yield pd.DataFrame({"doc": batch["doc"].to_numpy()[part], "n": sizes, "a": sums[0], "b": sums[1], "boxes": cut(ids, n_boxes)})
+                yield pd.DataFrame({"point": batch["point"].to_numpy()[part], "doc": batch["doc"].to_numpy()[part], "n": sizes, "a": sums[0], "b": sums[1], "boxes": cut(ids, n_boxes)})
     return run
 
 
@@ -192,13 +194,66 @@ def similar_pairs(points: pd.DataFrame, percent: int) -> pd.DataFrame:
     return pd.DataFrame(links, columns=["x", "y"])
 
 
-def upper_boxes(points: DataFrame) -> DataFrame:
-    """(doc, area): points that share boxes, directly or through others, lie in one area."""
-    inside = points.select(F.explode("boxes").alias("box"), "doc")  # small numbers last: rows compress better
-    shared = inside.groupBy("box").agg(F.min("doc").alias("first"), F.count("*").alias("times")).where("times > 1")
-    links = inside.join(shared.select("box", "first"), "box").where("doc != first")
-    return connected(links.select(F.col("doc").alias("x"), F.col("first").alias("y"))).select(
-        F.col("node").alias("doc"), F.col("component").alias("area"))
+def to_planes(numbers: np.ndarray, width: int) -> bytes:
+    """The low ``width`` bytes of 64-bit numbers, first bytes first: numbers that are close to each other compress well."""
+    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T[:width].tobytes()
+
+
+def from_planes(planes: bytes, width: int) -> np.ndarray:
+    held = np.frombuffer(planes, np.uint8).reshape(width, -1)
+    numbers = np.zeros((held.shape[1], 8), np.uint8)
+    numbers[:, :width] = held.T
+    return numbers.view("<u8")[:, 0].astype(np.int64)
+
+
+def meetings(box: np.ndarray, point: np.ndarray) -> tuple[np.ndarray, pd.DataFrame]:
+    """(where in the order of boxes and points a new box starts, links x, y from each box's other points to its first)."""
+    new = np.ones(len(box), bool)
+    new[1:] = box[1:] != box[:-1]
+    first = point[np.flatnonzero(new)[new.cumsum() - 1]]
+    links = pd.DataFrame({"x": point[~new], "y": first[~new]})
+    return new, links[links["x"] != links["y"]].drop_duplicates()
+
+
+def deal_boxes(parts: int):
+    """Function over (point, boxes): the boxes with their points, packed for each of ``parts`` parts of all box ids.
+
+    Points that share a box here are linked once, by a box of their own, and one of them stands for
+    the others.  However many points share a box, few of them therefore meet in one part.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for _, some in batch.groupby(batch["boxes"].str.len().cumsum() // DEALT):
+                box = np.concatenate(some["boxes"].to_numpy()).view(np.uint64)
+                point = np.repeat(some["point"].to_numpy(), some["boxes"].str.len())
+                order = np.lexsort((point, box))
+                box, point = box[order], point[order]
+                new, links = meetings(box, point)
+                x, y = links["x"].to_numpy(), links["y"].to_numpy()
+                own = mix(mix(x.astype(np.uint64)) + y.astype(np.uint64))
+                box, point = np.concatenate([box[new], own, own]), np.concatenate([point[new], x, y])
+                part = (box % np.uint64(parts)).astype(np.int64)
+                order = np.lexsort((point, part))
+                ends = np.bincount(part, minlength=parts).cumsum()[:-1]
+                yield pd.DataFrame({
+                    "part": np.arange(parts), "boxes": [to_planes(b, 5) for b in np.split(box[order] // np.uint64(parts), ends)],
+                    "points": [to_planes(p, 8) for p in np.split(point[order], ends)]})
+    return run
+
+
+def compare_boxes(dealt: pd.DataFrame) -> pd.DataFrame:
+    """Links between points of one part that share a box."""
+    box = np.concatenate([from_planes(b, 5) for b in dealt["boxes"]])
+    point = np.concatenate([from_planes(p, 8) for p in dealt["points"]])
+    order = np.lexsort((point, box))
+    return meetings(box[order], point[order])[1]
+
+
+def upper_boxes(points: DataFrame, parts: int) -> DataFrame:
+    """(point, area): points that share boxes, directly or through others, lie in one area."""
+    dealt = points.where(F.size("boxes") > 0).select("point", "boxes").mapInPandas(deal_boxes(parts), "part int, boxes binary, points binary")
+    links = dealt.where(F.length("points") > 0).groupBy("part").applyInPandas(compare_boxes, "x long, y long")
+    return connected(links).select(F.col("node").alias("point"), F.col("component").alias("area"))
 
 
 def pack_leaves(points: DataFrame) -> DataFrame:
@@ -238,11 +293,16 @@ def join_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", width
     """
     kind = docs.schema[key].dataType.simpleString()
     held = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
-    points = settle(held.mapInPandas(describe(width, percent), f"doc {kind}, n long, a long, b long, boxes array<long>"), "points")
-    sets = settle(points.where("n > 0").groupBy("n", "a", "b").agg(F.min("doc").alias("first")), "shingle-sets")
-    distinct = points.join(sets.select(F.col("first").alias("doc"), "n", "a", "b"), ["doc", "n", "a", "b"], "left_semi")
-    near = held.join(lookup(settle(upper_boxes(distinct), "areas"), F.lit(64)), "doc")
-    sized = settle(near.mapInPandas(read_points(width), f"area {kind}, doc {kind}, counts array<int>, members array<long>"), "near-points")
+    numbered = held.select(F.monotonically_increasing_id().alias("point"), "doc", "text")
+    points = settle(numbered.mapInPandas(describe(width, percent), f"point long, doc {kind}, n long, a long, b long, boxes array<long>"), "points")
+    sets = settle(points.where("n > 0").groupBy("n", "a", "b").agg(F.min("doc").alias("first"), F.min_by("point", "doc").alias("point")), "shingle-sets")
+    # Copies are fewer than sets, so that leaving them out seldom moves the boxes.
+    copies = settle(points.where("n > 0").select("point").join(sets.select("point"), "point", "left_anti"), "copies")
+    distinct = points.join(lookup(copies, F.lit(32)), "point", "left_anti")
+    parts = (points.agg(F.sum("n")).first()[0] or 0) // COMPARED + 1
+    areas = upper_boxes(distinct, parts).join(sets.select("point", F.col("first").alias("doc")), "point").select("doc", "area").distinct()
+    near = held.join(lookup(settle(areas, "areas"), F.lit(64)), "doc")
+    sized = settle(near.mapInPandas(read_points(width), f"area long, doc {kind}, counts array<int>, members array<long>"), "near-points")
     leaves = settle(pack_leaves(sized), "leaves")
     work = leaves.join(lookup(settle(shelves(leaf_pairs(leaves, percent)), "shelves"), F.lit(64)), "leaf").select(
         "left", "shelf", "area", "doc", "members", "in_left", "in_right")
