@@ -3,6 +3,8 @@
 import datetime as dt
 import math
 
+from pyspark.sql import functions as F
+
 from larder.operators import dedup
 from larder.plans.series_store import compact_rows
 
@@ -76,3 +78,14 @@ def test_full_row_dedup_keeps_newest_copy(spark):
     df = spark.createDataFrame(rows, SCHEMA)
     out = dedup.dedup_full_row(df).collect()
     assert sorted((r.value, r.batch_id) for r in out) == [(1.0, "b2"), (2.0, "b1")]
+
+
+def test_rows_of_one_large_read_are_compared_in_several_tasks(spark, monkeypatch):
+    """A task sorts what it compares, so its memory may not grow with the file that it reads."""
+    monkeypatch.setattr(dedup, "STRETCH_ROWS", 1 << 13)
+    rows = spark.range(0, 1 << 20, 1, 1).select((F.col("id") % 1000).alias("k"), F.xxhash64("id").alias("v"))
+    stretches = dedup._in_stretches(rows).groupBy(F.spark_partition_id()).agg(F.count("k").alias("count"), F.max("v")).collect()
+    assert sum(r["count"] for r in stretches) == 1 << 20
+    assert max(r["count"] for r in stretches) <= 1 << 19
+    newest = dedup.keep_top(rows, ["k"], [dedup.desc("v")])
+    assert newest.exceptAll(rows.groupBy("k").agg(F.max("v").alias("v"))).count() == 0 and newest.count() == 1000
