@@ -102,11 +102,18 @@ def ingest(store: Store, table: str, rows: DataFrame, as_of: _dt.datetime = AS_O
 
 def ingest_split(store: Store, rows: DataFrame, table_col: str,
                  tables: tuple[str, ...], as_of: _dt.datetime = AS_OF) -> DataFrame:
-    """Land one batch per value of ``table_col`` (a multi-table feed); return all rows."""
-    out = None
+    """Land one batch per value of ``table_col`` (a multi-table feed); return all rows.
+
+    The rows are parsed once, into a staging folder of the store that is
+    removed afterwards, and every batch is placed and written from there.
+    """
+    staging = f"{store.root}/_staging/{uuid.uuid4().hex}"
+    rows.write.parquet(staging)
+    staged, out = store.spark.read.schema(rows.schema).parquet(staging), None
     for table in tables:
-        part = ingest(store, table, rows.where(F.col(table_col) == table), as_of)
+        part = ingest(store, table, staged.where(F.col(table_col) == table), as_of)
         out = part if out is None else out.unionByName(part)
+    fs.remove_own(store.spark, staging)
     return out
 
 

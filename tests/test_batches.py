@@ -119,3 +119,21 @@ def test_refresh_again_leaves_one_copy_of_every_batch(spark, small_dir):
     first = {tuple(r) for r in refresh_store(store, landed).collect()}
     assert {tuple(r) for r in refresh_store(store, landed).collect()} == first
     assert spark.read.parquet(store.raw_root).count() == landed.count()
+
+
+def test_a_feed_of_several_tables_is_parsed_once(spark):
+    parsed = spark.sparkContext.accumulator(0)
+
+    def parse(batches):
+        for batch in batches:
+            parsed.add(len(batch))
+            yield batch
+
+    schema = "source string, series_id string, date date, value double, fetched_at timestamp"
+    rows = spark.createDataFrame([(t, "a", dt.date(2026, 1, 1), 1.0, JANUARY) for t in ("ers_fruit_nut_prices", "ers_veg_prices")], schema)
+    tables = ("ers_fruit_nut_prices", "ers_veg_prices")
+    got = feeds.ingest_split(new_store(spark, "t-split"), rows.mapInPandas(parse, schema), "source", tables)
+    assert sorted(r["source"] for r in got.collect()) == sorted(tables)
+    assert parsed.value == 2
+    only = feeds.ingest_split(new_store(spark, "t-one"), rows.where("source = 'ers_veg_prices'"), "source", tables)
+    assert [r["source"] for r in only.collect()] == ["ers_veg_prices"]
