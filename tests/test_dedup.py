@@ -89,3 +89,11 @@ def test_rows_of_one_large_read_are_compared_in_several_tasks(spark, monkeypatch
     assert max(r["count"] for r in stretches) <= 1 << 19
     newest = dedup.keep_top(rows, ["k"], [dedup.desc("v")])
     assert newest.exceptAll(rows.groupBy("k").agg(F.max("v").alias("v"))).count() == 0 and newest.count() == 1000
+
+
+def test_newest_version_is_chosen_in_a_set_number_of_tasks(spark):
+    rows = spark.range(20_000).selectExpr("id % 5000 as k", "id as value", "timestamp_seconds(id) as fetched_at")
+    newest = dedup.dedup_latest(rows, ["k"])
+    # Joining the few compressed bytes of these rows would leave a single task to sort them all.
+    assert newest.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert newest.agg({"value": "min", "k": "count"}).first().asDict() == {"min(value)": 15_000, "count(k)": 5000}
