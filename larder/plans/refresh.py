@@ -31,15 +31,16 @@ def _pick(raw: DataFrame, picks: dict[str, str]) -> DataFrame:
     return raw.where(cond if cond is not None else F.lit(False))
 
 
-def validate_newest(store: Store, tables: Sequence[str], as_of: _dt.datetime = AS_OF
-                    ) -> DataFrame:
+def validate_newest(store: Store, tables: Sequence[str], as_of: _dt.datetime = AS_OF,
+                    raw: DataFrame | None = None) -> DataFrame:
     """Check results of each table's newest raw batch against the previous batch.
 
-    Only the two newest batch folders of each table are read.
+    Only the two newest batch folders of each table are read.  ``raw`` is the
+    opened raw layer, if the caller has it.
     """
     spark = store.spark
     listing = store.newest_batches(2)
-    raw = spark.read.parquet(store.raw_root).withColumn(
+    raw = (store.read_raw() if raw is None else raw).withColumn(
         "batch_id", F.col("batch_id").cast("string"))
     newest = _pick(raw, {t: ids[0] for t, ids in listing.items() if t in tables})
     prev = _pick(raw, {t: ids[1] for t, ids in listing.items()
@@ -70,14 +71,15 @@ def refresh_store(store: Store, landed: DataFrame, as_of: _dt.datetime = AS_OF,
             except Exception as e:
                 failed[t] = str(e).splitlines()[0]
     ok = [t for t in tables if t not in failed]
+    layer = store.read_raw() if ok and (validate or compact) else None
     if validate and ok:
-        summary = quality.summarize(validate_newest(store, ok, as_of))
+        summary = quality.summarize(validate_newest(store, ok, as_of, layer))
     else:
         summary = spark.createDataFrame([], "table_name string, passed boolean, "
                                             "errors long, warnings long")
     curated = spark.createDataFrame([], "table_name string, curated_rows long")
     if compact and ok:
-        raw = spark.read.parquet(store.raw_root).where(F.col("table_name").isin(ok))
+        raw = layer.where(F.col("table_name").isin(ok))
         try:
             compact_store(store, raw)
         except Exception:
