@@ -137,3 +137,16 @@ def test_a_feed_of_several_tables_is_parsed_once(spark):
     assert parsed.value == 2
     only = feeds.ingest_split(new_store(spark, "t-one"), rows.where("source = 'ers_veg_prices'"), "source", tables)
     assert [r["source"] for r in only.collect()] == ["ers_veg_prices"]
+
+
+def test_batches_keep_their_names_when_read_back(spark):
+    store = new_store(spark, "t-names")
+    ids = ["007", "1.50", "2024"]
+    for extra in ([], ["a+b c", "x%20y:z"]):  # numbers alone first: read from folders by type, they'd lose their zeros
+        ids += extra
+        rows = spark.createDataFrame([(b, "t", dt.datetime(2026, 2, 1), b) for b in ids],
+                                     "series_id string, table_name string, fetched_at timestamp, batch_id string")
+        store.write_batches(rows)
+        for back in (store.read_raw(), store.scan_raw("t"), store.scan_all()):
+            assert sorted((r["series_id"], r["batch_id"], r["table_name"], r["year"], r["month"]) for r in back.collect()) == \
+                sorted((b, b, "t", 2026, 2) for b in ids)
