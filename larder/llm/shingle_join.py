@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.components import connected
-from larder.llm.tables import lookup, read_table, settle
+from larder.llm.tables import lookup, read_table, sending_texts, settle
 
 #: Coordinates by which leaves and points are bounded, a power of two.
 GROUPS = 64
@@ -30,8 +30,8 @@ GROUPS = 64
 LEAF = 256
 #: Neighbouring leaves that are compared with another leaf in one go, so that its points are sent once for all of them.
 SHELF = 2
-#: Bytes of text handled at once, which bounds a worker's memory.
-CHUNK = 1 << 22
+#: Characters of text handled at once, which bounds a worker's memory: it takes about 50 bytes for each.
+CHUNK = 1 << 20
 #: Boxes that are dealt at once, and shingles of the sets whose boxes are compared in one go.
 DEALT, COMPARED = 1 << 20, 1 << 22
 UPPER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
@@ -294,7 +294,8 @@ def join_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", width
     kind = docs.schema[key].dataType.simpleString()
     held = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
     numbered = held.select(F.monotonically_increasing_id().alias("point"), "doc", "text")
-    points = settle(numbered.mapInPandas(describe(width, percent), f"point long, doc {kind}, n long, a long, b long, boxes array<long>"), "points")
+    with sending_texts(docs.sparkSession):
+        points = settle(numbered.mapInPandas(describe(width, percent), f"point long, doc {kind}, n long, a long, b long, boxes array<long>"), "points")
     sets = settle(points.where("n > 0").groupBy("n", "a", "b").agg(F.min("doc").alias("first"), F.min_by("point", "doc").alias("point")), "shingle-sets")
     # Copies are fewer than sets, so that leaving them out seldom moves the boxes.
     copies = settle(points.where("n > 0").select("point").join(sets.select("point"), "point", "left_anti"), "copies")
@@ -302,7 +303,8 @@ def join_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", width
     parts = (points.agg(F.sum("n")).first()[0] or 0) // COMPARED + 1
     areas = upper_boxes(distinct, parts).join(sets.select("point", F.col("first").alias("doc")), "point").select("doc", "area").distinct()
     near = held.join(lookup(settle(areas, "areas"), F.lit(64)), "doc")
-    sized = settle(near.mapInPandas(read_points(width), f"area long, doc {kind}, counts array<int>, members array<long>"), "near-points")
+    with sending_texts(docs.sparkSession):
+        sized = settle(near.mapInPandas(read_points(width), f"area long, doc {kind}, counts array<int>, members array<long>"), "near-points")
     leaves = settle(pack_leaves(sized), "leaves")
     work = leaves.join(lookup(settle(shelves(leaf_pairs(leaves, percent)), "shelves"), F.lit(64)), "leaf").select(
         "left", "shelf", "area", "doc", "members", "in_left", "in_right")

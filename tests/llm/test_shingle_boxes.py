@@ -1,5 +1,7 @@
 """How boxes of similar points are brought together."""
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 
@@ -26,3 +28,16 @@ def test_boxes_travel_packed_and_link_every_point_that_shares_one():
         root[max(top(x), top(y))] = min(top(x), top(y))
     assert len({top(p) for p in points["point"][:400]}) == 1
     assert len({top(p) for p in points["point"]}) == 101
+
+
+def test_a_worker_needs_little_memory_for_many_texts():
+    texts = [" ".join(f"w{i * j % 9973}" for j in range(400)) for i in range(1, 3001)]
+    batch = pd.DataFrame({"point": range(3000), "doc": range(3000), "text": texts})
+    tracemalloc.start()
+    try:
+        described = sum(len(part) for part in shingle_join.describe(5, 80)(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert described == 3000
+    assert peak < 100 << 20
